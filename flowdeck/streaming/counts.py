@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowdeck.functions import columns as C
-from flowdeck.plans.messages import device_readings, json_keys
+from flowdeck.plans.messages import (DEVICE_LINES_SQL, DEVICE_READINGS_FROM_LINES_SQL, device_readings,
+                                      json_keys)
 from flowdeck.session import run_folder
 from flowdeck.sources.streams import agent_stream, seeded_start, table_stream
 from flowdeck.sources.tables import read_table
@@ -218,3 +219,62 @@ def stream_resume_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
                       WORD_TOPIC, counts, BatchTable(f"{base}/ranges"), f"{base}/checkpoint",
                       available_now=True).awaitTermination()
     return counts.read(spark)
+
+
+# ---- results of replaying one landed file (a single micro-batch, batch 0) ----------------
+
+_WORDS_SQL = "SELECT unnest(string_split(decode(value), ' ')) AS word FROM {table}"
+
+STREAM_WORD_COUNT_ONE_BATCH_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS batch_id, word, count(*) AS count FROM ({_WORDS_SQL.format(table='word_messages')}) GROUP BY 2
+"""
+
+LANDING_WORD_COUNT_ONE_BATCH_SQL = """
+SELECT CAST(0 AS BIGINT) AS batch_id, word, count(*) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY 2
+"""
+
+STREAM_KEY_COUNT_ONE_BATCH_SQL = """
+SELECT CAST(0 AS BIGINT) AS batch_id, decode(key) AS key, count(*) AS count FROM word_messages GROUP BY 2
+"""
+
+STREAM_OCCUPATION_COUNT_ONE_BATCH_SQL = """
+SELECT CAST(0 AS BIGINT) AS batch_id, string_split(decode(value), '|')[4] AS occupation, count(*) AS count
+FROM user_messages WHERE len(string_split(decode(value), '|')) >= 4 GROUP BY 2
+"""
+
+STREAM_OFFSET_RANGES_ONE_BATCH_SQL = """
+SELECT CAST(0 AS BIGINT) AS batch_id, topic, partition, min("offset") AS from_offset,
+       max("offset") + 1 AS until_offset, max("offset") + 1 - min("offset") AS size
+FROM word_messages GROUP BY topic, partition
+"""
+
+STREAM_OCCUPATION_COUNTS_WITH_OFFSETS_ONE_BATCH_SQL = """
+WITH r AS (SELECT topic, partition, min("offset") AS f, max("offset") + 1 AS u FROM user_messages GROUP BY 1, 2)
+SELECT CAST(0 AS BIGINT) AS batch_id, string_split(decode(m.value), '|')[4] AS occupation, count(*) AS num,
+       m.topic, m.partition, any_value(r.f) AS from_offset, any_value(r.u) AS until_offset
+FROM user_messages m JOIN r ON m.topic = r.topic AND m.partition = r.partition
+WHERE len(string_split(decode(m.value), '|')) >= 4
+GROUP BY 2, 4, 5
+"""
+
+STREAM_JSON_KEYS_ONE_BATCH_SQL = """
+SELECT DISTINCT CAST(0 AS BIGINT) AS batch_id, unnest(json_keys(decode(value))) AS key
+FROM json_messages WHERE json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+"""
+
+STREAM_LOG_PASSTHROUGH_SQL = "SELECT decode(key) AS key, decode(value) AS value FROM access_messages"
+
+STREAM_RESUME_WORD_COUNT_ONE_BATCH_SQL = """
+SELECT CAST(0 AS BIGINT) AS batch_id, word, count(*) AS count FROM (
+    SELECT unnest(string_split(decode(m.value), ' ')) AS word
+    FROM word_messages m JOIN saved_offsets s ON m.topic = s.topic AND m.partition = s.partition
+    WHERE s.topic = 'word_lines' AND m."offset" >= s.untilOffset
+) GROUP BY 2
+"""
+
+
+STREAM_DEVICE_DAILY_COUNT_ONE_BATCH_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS batch_id, day, device, count(*) AS count
+FROM ({DEVICE_READINGS_FROM_LINES_SQL.format(lines=DEVICE_LINES_SQL)}) GROUP BY 2, 3
+"""

@@ -302,3 +302,25 @@ def final_offset_records_job(spark: SparkSession, folder: str) -> DataFrame:
     offset_record_stream(table_stream(spark, folder, "word_messages"), BatchTable(f"{base}/counts"), records,
                          f"{base}/checkpoint", available_now=True).awaitTermination()
     return latest_offset_records(spark, records)
+
+
+# ---- final results once the whole landing has been read ---------------------------------------
+
+STREAM_RUNNING_WORD_COUNT_SQL = """
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(decode(value), ' ')) AS word FROM word_messages)
+GROUP BY 1
+"""
+
+FINAL_OFFSET_RECORDS_ONE_BATCH_SQL = """
+SELECT topic, partition, min("offset") AS from_offset, max("offset") + 1 AS until_offset,
+       '{"topic":"' || topic || '","partition":' || partition || ',"fromOffset":' || min("offset")
+       || ',"untilOffset":' || (max("offset") + 1) || '}' AS record
+FROM word_messages GROUP BY topic, partition
+"""
+
+
+def stream_access_counts_per_minute_sql() -> str:
+    from flowdeck.plans.weblog import ACCESS_LOG_TABLE_SQL
+
+    return (f"SELECT date_trunc('minute', ts) AS window_start, status, count(*) AS requests "
+            f"FROM ({ACCESS_LOG_TABLE_SQL}) GROUP BY 1, 2")
