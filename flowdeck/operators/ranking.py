@@ -39,20 +39,23 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row 1..N in a total order, without a single-task window.
 
-    The rows are range-partitioned by the order, each partition numbers its
-    own rows, and the partition sizes (one small row per partition) become
-    offsets that are added back. The order must be total (unique) for the
-    ranks to be unique.
+    The rows are range-partitioned by the order and sorted inside each
+    partition; ``monotonically_increasing_id`` then encodes (partition,
+    position). That frame is written once to the work folder, the partition
+    sizes (one small row per partition) become offsets, and rank = offset +
+    position + 1. The order must be total (unique) for ranks to be unique.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    from flowdeck.sinks.tables import stage
+
+    positioned = stage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                       .withColumn("_id", F.monotonically_increasing_id()), "global_rank")
+    part = F.shiftright(F.col("_id"), 33)
+    position = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)))
     # One row per partition: the offsets table is bounded by the partition count.
-    ranked = local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint")) \
-        .drop("_part", "_local", "_offset")
+    ranked = positioned.withColumn("_part", part).join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    return ranked.withColumn(rank_col, (F.col("_offset") + position + 1).cast("bigint")) \
+        .drop("_part", "_offset", "_id")

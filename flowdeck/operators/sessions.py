@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowdeck.sinks.tables import stage
+
 
 def session_starts(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
                    bucket: str = "hour") -> DataFrame:
@@ -28,8 +30,11 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
         .withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     w = Window.partitionBy(key, "_bucket").orderBy(ts)
     prev = F.lag(ts).over(w)
-    local = points.withColumn("_new", (prev.isNull() | (F.col(ts) > prev + gap)).cast("int")) \
-        .withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = points.withColumn("_new", (prev.isNull() | (F.col(ts) > prev + gap)).cast("int")) \
+        .withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .drop("_new")
+    # Written once: both the stitching and the final lookup read it.
+    local = stage(numbered, "session_points")
     pieces = local.groupBy(key, "_bucket", "_local").agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"))
     wk = Window.partitionBy(key).orderBy("_start")
     prev_end = F.lag("_end").over(wk)

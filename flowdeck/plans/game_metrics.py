@@ -39,9 +39,10 @@ def currency_changes(flow: DataFrame) -> DataFrame:
     """
     pattern = "^(Give|Use)(" + "|".join(C.CURRENCIES) + ")$"
     kept = F.filter("Data", lambda x: x["Type"].rlike(pattern))
-    exploded = (flow.where(F.exists("Data", lambda x: x["Type"].rlike(pattern)))
-                .select(C.day_of("Date").alias("day"), C.zone_of().alias("zone_id"),
-                        F.col("UserData.Uid").alias("account"), F.explode(kept).alias("c")))
+    narrow = flow.select(C.day_of("Date").alias("day"), C.zone_of().alias("zone_id"),
+                         F.col("UserData.Uid").alias("account"), "Data")
+    exploded = (narrow.where(F.exists("Data", lambda x: x["Type"].rlike(pattern)))
+                .select("day", "zone_id", "account", F.explode(kept).alias("c")))
     direction, currency = C.currency_change(F.col("c.Type"))
     return exploded.select("day", "zone_id", "account", F.col("c.Type").alias("change_type"),
                            F.col("c.Data").alias("change_data"),

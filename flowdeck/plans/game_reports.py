@@ -108,9 +108,10 @@ def diamond_uses(flow: DataFrame) -> DataFrame:
     the array before it is exploded, so only matching changes become rows.
     """
     kept = F.filter("Data", lambda x: x["Type"] == DIAMOND_USE)
-    return (flow.where(F.exists("Data", lambda x: x["Type"] == DIAMOND_USE))
-            .select(C.day_of("Date").alias("day"), C.zone_of().alias("zone_id"),
-                    F.col("UserData.Uid").alias("account"), F.explode(kept).alias("change"))
+    narrow = flow.select(C.day_of("Date").alias("day"), C.zone_of().alias("zone_id"),
+                         F.col("UserData.Uid").alias("account"), "Data")
+    return (narrow.where(F.exists("Data", lambda x: x["Type"] == DIAMOND_USE))
+            .select("day", "zone_id", "account", F.explode(kept).alias("change"))
             .select("day", "zone_id", "account", C.json_long("change.Data", "use").alias("spend")))
 
 
