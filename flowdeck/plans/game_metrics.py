@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowdeck.functions import columns as C
+from flowdeck.operators.joins import join_on_keys
 from flowdeck.operators.ranking import top_n_per_group
 from flowdeck.plans import game_reports as G
 from flowdeck.sources.user_flow import read_user_flow
@@ -426,7 +427,7 @@ def revenue_per_active_account(flow: DataFrame) -> DataFrame:
     active = G.daily_active_accounts(flow).where(F.col("day").isNotNull()) \
         .withColumnRenamed("active_accounts", "active")
     totals = daily_recharge_totals(flow).select("day", "zone_id", "payers", "amount")
-    joined = active.join(totals, ["day", "zone_id"], "left")
+    joined = join_on_keys(active, totals, ["day", "zone_id"])
     amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(28,2)"))
     payers = F.coalesce(F.col("payers"), F.lit(0).cast("bigint"))
     return joined.select(
@@ -456,7 +457,7 @@ def daily_zone_dashboard(flow: DataFrame) -> DataFrame:
     new_roles = new_roles_daily(flow)
     totals = daily_recharge_totals(flow).withColumnRenamed("amount", "recharge")
     spend = G.daily_diamond_spend(flow).withColumnRenamed("amount", "diamond_spend")
-    joined = (active.join(new_roles, keys, "left").join(totals, keys, "left").join(spend, keys, "left"))
+    joined = join_on_keys(join_on_keys(join_on_keys(active, new_roles, keys), totals, keys), spend, keys)
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "day", "zone_id", "active_accounts",
@@ -534,7 +535,7 @@ WITH rows AS (
                    THEN 1 ELSE 0 END AS new_session
     FROM rows
 ), numbered AS (
-    SELECT *, sum(new_session) OVER (PARTITION BY account ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid
+    SELECT *, sum(new_session) OVER (PARTITION BY account ORDER BY t RANGE UNBOUNDED PRECEDING) AS sid
     FROM marked
 )
 SELECT account, min(t) AS session_start, max(t) AS session_end, count(*) AS actions,

@@ -149,8 +149,11 @@ def daily_recharge_stream(flow: DataFrame, per_payer: UpdateLog, totals: UpdateL
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_payer.write(batch, batch_id)
         spark = batch.sparkSession
-        touched = batch.select("day", "zone_id").distinct()
-        current = per_payer.current(spark).join(touched, ["day", "zone_id"], "left_semi")
+        touched = batch.select(F.col("day").alias("_day"), F.col("zone_id").alias("_zone")).distinct()
+        latest = per_payer.current(spark)
+        # Null-safe: unreadable days and unnamed zones are groups of their own.
+        match = latest["day"].eqNullSafe(touched["_day"]) & latest["zone_id"].eqNullSafe(touched["_zone"])
+        current = latest.join(touched, match, "left_semi")
         day_totals = (current.groupBy("day", "zone_id")
                       .agg(F.sum("orders").alias("orders"), F.count("account").alias("payers"),
                            F.sum("amount").cast("decimal(28,2)").alias("amount")))
