@@ -136,6 +136,31 @@ def utf8(c: ColumnOrName) -> Column:
     return _col(c).cast("string")
 
 
+def payload_bytes(c: ColumnOrName) -> Column:
+    """Text as UTF-8 message bytes."""
+    return _col(c).cast("binary")
+
+
+def envelope_field(c: ColumnOrName, index: int, field_sep: str = "\u0001", value_sep: str = "\u0002") -> Column:
+    """Value of field ``index`` of a JSON envelope's ``message``, by position.
+
+    The message holds ``name<value_sep>value`` fields separated by
+    ``field_sep``; the value is the text after the first ``value_sep``, or
+    null when the field or the separator is missing or the line is not a
+    JSON object with a string ``message``.
+    """
+    doc = F.try_parse_json(_col(c))
+    is_text = F.schema_of_variant(F.try_variant_get(doc, "$.message", "variant")) == "STRING"
+    field = F.get(F.split(F.when(is_text, F.variant_get(doc, "$.message", "string")), re.escape(field_sep), -1),
+                  index)
+    return F.when(F.instr(field, value_sep) > 0, F.substring(field, F.instr(field, value_sep) + 1, 1 << 30))
+
+
+def message_part(df, part: str = "value"):
+    """Keep a message's ``key`` or ``value``, decoded as text."""
+    return df.select(utf8(part).alias(part))
+
+
 def currency_change(type_col: ColumnOrName) -> tuple[Column, Column]:
     """(direction, currency) of a change type: ('give'|'use', 'Diamond'), or nulls."""
     t = _col(type_col)

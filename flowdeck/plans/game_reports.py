@@ -153,6 +153,13 @@ def changes_at_second(flow: DataFrame, at: str) -> DataFrame:
                     F.col("Type").alias("change_type"), F.col("Data").alias("change_data")))
 
 
+def actions_at_second(flow: DataFrame, at: str) -> DataFrame:
+    """The actions logged at local second ``at``, one row per action with its changes as an array."""
+    return (flow.where(F.col("Date") == at)
+            .select(F.col("Date").alias("date_time"), F.col("Op").alias("op"),
+                    F.col("UserData.Uid").alias("account"), "file_name", F.col("Data").alias("changes")))
+
+
 # A local second present in the sample action logs.
 SAMPLE_SECOND = "2024-03-01 11:13:40"
 

@@ -187,3 +187,34 @@ def test_jdbc_renamed_columns(spark):
     back = read_jdbc(spark, url, "DP_ACCOUNT_DATA", props, push_down_predicate=False)
     assert back.columns == ["DT_IP", "ZONE_ID", "COUNT"]
     assert tuple(back.first()) == ("2024-03-01", "s100", 3)
+
+
+def test_jdbc_batch_writer_replaces_retried_batch(spark):
+    from flowdeck.sinks.streams import jdbc_batch_writer
+
+    url = "jdbc:derby:memory:flowdeck_stream;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    first = spark.createDataFrame([("chef", 2), ("clerk", 1)], "occupation string, num bigint")
+    # create the table with its batch id column, as a deployment would
+    write_jdbc(first.withColumn("batch_id", first["num"] * 0).limit(0), url, "ZHIYE", props)
+    handle = jdbc_batch_writer(url, "ZHIYE", props)
+    handle(first.limit(1), 0)
+    handle(first, 0)
+    handle(spark.createDataFrame([("chef", 5)], "occupation string, num bigint"), 1)
+    back = sorted(tuple(r) for r in read_jdbc(spark, url, "ZHIYE", props, push_down_predicate=False).collect())
+    assert back == [("chef", 2, 0), ("chef", 5, 1), ("clerk", 1, 0)]
+
+
+def test_envelope_field(spark):
+    from flowdeck.functions import columns as C
+    df = spark.createDataFrame([('{"message": "ts\\u00021\\u0001sn\\u0002SN9"}',), ("{'message': 'ts=1'}",),
+                                ('{"message": 5}',)], "line string")
+    assert [r[0] for r in df.select(C.envelope_field("line", 1)).collect()] == ["SN9", None, None]
+
+
+def test_named_aggregates_and_sql(spark):
+    from flowdeck.operators import aggregate as A
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3)], "k string, v bigint")
+    assert {r.k: r["count"] for r in A.count_by(df, "k").collect()} == {"a": 2, None: 1}
+    assert tuple(A.global_stats(df, "v").first()) == (6, 3, 2.0)
+    assert A.sql_over_frames(spark, "SELECT count(*) FROM {t} WHERE k = 'a'", t=df).first()[0] == 2
