@@ -69,7 +69,10 @@ def ingest_user_flow(flow: DataFrame, table_path: str, quarantine_path: str) ->
     text: a day is never re-inferred as a date).
     """
     flow.where(F.col("Date").isNull()).write.mode("append").parquet(quarantine_path)
-    (typed_flow(flow).repartition("day", "zone_id")
+    # Rebalance: adaptive execution sizes the write tasks evenly by (day, zone),
+    # splitting a hot zone-day and merging small ones, so files stay near the
+    # advisory partition size however skewed the input is.
+    (typed_flow(flow).hint("rebalance", "day", "zone_id")
      .write.mode("append").partitionBy("day", "zone_id").parquet(table_path))
     spark = flow.sparkSession
     return spark.read.schema(TYPED_FLOW).parquet(table_path).select(*TYPED_COLUMNS)

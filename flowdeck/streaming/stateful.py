@@ -59,9 +59,17 @@ def stream_running_word_count_job(spark: SparkSession, folder: str) -> DataFrame
 # ---- web access --------------------------------------------------------------------------
 
 
-def unique_messages(messages: DataFrame) -> DataFrame:
-    """Drop messages landed twice, across all batches (state keyed by message coordinates)."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+def unique_messages(messages: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop messages landed twice, across all batches.
+
+    Without ``horizon`` the state keeps every message's coordinates (exact
+    for any delay; use the RocksDB state store). With ``horizon`` (such as
+    "2 days") copies are only recognised within that span of broker time,
+    and the state is bounded by it.
+    """
+    if horizon is None:
+        return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
 def access_counts_per_minute(messages: DataFrame, log: UpdateLog, checkpoint: str,
@@ -91,8 +99,8 @@ def access_table_stream(messages: DataFrame, table: BatchTable, quarantine: Batc
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_access_lines(batch)
-        table.write(parsed.where("_ok").select(*ACCESS_COLUMNS).withColumn("day", F.date_format("ts", "yyyy-MM-dd")),
-                    batch_id, partition_by=["day"])
+        rows = parsed.where("_ok").select(*ACCESS_COLUMNS).withColumn("day", F.date_format("ts", "yyyy-MM-dd"))
+        table.write(rows.hint("rebalance", "day"), batch_id, partition_by=["day"])
         quarantine.write(parsed.where(~F.col("_ok")).select("topic", "partition", "offset",
                                                              C.utf8("value").alias("value")), batch_id)
     return per_batch(unique_messages(messages), with_batch(handle), checkpoint, interval, available_now)
@@ -133,41 +141,33 @@ def stream_daily_active_accounts_job(spark: SparkSession, folder: str) -> DataFr
     return log.current(spark)
 
 
-def daily_recharge_stream(flow: DataFrame, per_payer: UpdateLog, totals: UpdateLog, checkpoint: str,
+def daily_recharge_stream(flow: DataFrame, totals: UpdateLog, checkpoint: str,
                           interval: str | None = None, available_now: bool = False):
     """Keep recharge orders, payers and amount per (day, zone) up to date.
 
-    Streaming state keeps running orders and amount per (day, zone, role).
-    Each batch records the roles it changed, then recomputes the totals of
-    only the (day, zone) pairs it touched from the latest per-role rows of
-    those days (a partition-pruned read).
+    One stateful query: every order row contributes to ``orders`` and
+    ``amount``, and a de-duplicated branch contributes each (day, zone, role)
+    once to ``payers``. Both branches are unioned into a single grouped
+    aggregation in update mode, so a batch writes only the (day, zone) pairs
+    it changed and never re-reads earlier output.
     """
     orders = G.recharge_orders(flow)
-    per_role = (orders.groupBy("day", "zone_id", "account")
-                .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_payer.write(batch, batch_id)
-        spark = batch.sparkSession
-        touched = batch.select(F.col("day").alias("_day"), F.col("zone_id").alias("_zone")).distinct()
-        latest = per_payer.current(spark)
-        # Null-safe: unreadable days and unnamed zones are groups of their own.
-        match = latest["day"].eqNullSafe(touched["_day"]) & latest["zone_id"].eqNullSafe(touched["_zone"])
-        current = latest.join(touched, match, "left_semi")
-        day_totals = (current.groupBy("day", "zone_id")
-                      .agg(F.sum("orders").alias("orders"), F.count("account").alias("payers"),
-                           F.sum("amount").cast("decimal(28,2)").alias("amount")))
-        totals.write(day_totals, batch_id)
-
-    return _run(per_role, with_batch(handle), checkpoint, "update", interval, available_now)
+    zero = F.lit(0).cast("bigint")
+    order_rows = orders.select("day", "zone_id", F.lit(1).cast("bigint").alias("o"), zero.alias("p"), "amount")
+    payer_rows = (orders.select("day", "zone_id", "account").dropDuplicates(["day", "zone_id", "account"])
+                  .select("day", "zone_id", zero.alias("o"), F.col("account").isNotNull().cast("bigint").alias("p"),
+                          F.lit(0).cast("decimal(18,2)").alias("amount")))
+    sums = (order_rows.unionByName(payer_rows).groupBy("day", "zone_id")
+            .agg(F.sum("o").alias("orders"), F.sum("p").alias("payers"),
+                 F.sum("amount").cast("decimal(28,2)").alias("amount")))
+    return _run(sums, _to_log(totals), checkpoint, "update", interval, available_now)
 
 
 def stream_daily_recharge_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily recharge totals kept up to date over the action-log landing."""
     base = run_folder(spark, "streams/stream_daily_recharge_totals")
     totals = UpdateLog(f"{base}/result", ["day", "zone_id"])
-    daily_recharge_stream(table_stream(spark, folder, "user_flow"), UpdateLog(f"{base}/per_role",
-                          ["day", "zone_id", "account"]), totals, f"{base}/checkpoint",
+    daily_recharge_stream(table_stream(spark, folder, "user_flow"), totals, f"{base}/checkpoint",
                           available_now=True).awaitTermination()
     return totals.current(spark).select("day", "zone_id", "orders", "payers", "amount")
 

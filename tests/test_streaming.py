@@ -235,8 +235,7 @@ def test_stream_daily_active_accounts(spark, sf001, flow_landing, tmp_path):
 
 def test_stream_daily_recharge_totals(spark, sf001, flow_landing, tmp_path):
     totals = UpdateLog(str(tmp_path / "t"), ["day", "zone_id"])
-    ST.daily_recharge_stream(flow_stream(spark, flow_landing, sf001), UpdateLog(str(tmp_path / "p"),
-                             ["day", "zone_id", "account"]), totals, str(tmp_path / "ck"),
+    ST.daily_recharge_stream(flow_stream(spark, flow_landing, sf001), totals, str(tmp_path / "ck"),
                              available_now=True).awaitTermination()
     got = totals.current(spark).select("day", "zone_id", "orders", "payers", "amount")
     assert_same_rows(got, duckdb_rows(sf001, M.DAILY_RECHARGE_TOTALS_SQL))
