@@ -19,6 +19,17 @@ def stream_preview(stream: DataFrame, checkpoint: str, rows: int = 10, interval:
     return writer.start()
 
 
+def text_batch_writer(root: str):
+    """``foreachBatch`` handler saving each batch's one string column as its own text folder.
+
+    The folder ``root/batch_id=N`` is overwritten, so a retried batch
+    replaces its earlier attempt.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").text(f"{root}/batch_id={int(batch_id)}")
+    return handle
+
+
 def jdbc_batch_writer(url: str, table: str, properties: dict[str, str] | None = None, quote: str = '"'):
     """``foreachBatch`` handler appending each batch to a JDBC table exactly once.
 

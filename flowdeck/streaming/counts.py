@@ -16,6 +16,7 @@ from flowdeck.functions import columns as C
 from flowdeck.plans.messages import (DEVICE_LINES_SQL, DEVICE_READINGS_FROM_LINES_SQL, device_readings,
                                       json_keys)
 from flowdeck.session import run_folder
+from flowdeck.sinks.streams import text_batch_writer
 from flowdeck.sources.streams import agent_stream, seeded_start, table_stream
 from flowdeck.sources.tables import read_table
 from flowdeck.streaming.runner import per_batch, run_to_end, with_batch
@@ -176,7 +177,7 @@ def device_batch_writer(table: BatchTable, text_root: str, tz: str = "+08:00"):
         table.write(counts, batch_id)
         written = batch.sparkSession.read.parquet(f"{table.path}/batch_id={batch_id}")
         lines = written.select(F.format_string("%s|%s:%d", "day", "device", "count").alias("value"))
-        lines.write.mode("overwrite").text(f"{text_root}/batch_id={batch_id}")
+        text_batch_writer(text_root)(lines, batch_id)
     return handle
 
 

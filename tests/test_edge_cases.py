@@ -218,3 +218,17 @@ def test_named_aggregates_and_sql(spark):
     assert {r.k: r["count"] for r in A.count_by(df, "k").collect()} == {"a": 2, None: 1}
     assert tuple(A.global_stats(df, "v").first()) == (6, 3, 2.0)
     assert A.sql_over_frames(spark, "SELECT count(*) FROM {t} WHERE k = 'a'", t=df).first()[0] == 2
+
+
+def test_projection_operators(spark):
+    from flowdeck.operators import projection as P
+    df = flow(spark, [{"Date": "2024-03-01 01:00:00", "Op": "BuyChest", "uid": 1, "ip": "",
+                       "Data": [("UseDiamond", '{"use": 1}'), ("AddProp", '{"id": 2}')]},
+                      {"Date": "2024-03-02 01:00:00", "Op": "Chat", "uid": 2, "Data": []}])
+    assert [tuple(r) for r in P.project_nested(df, account="UserData.Uid").collect()] == [(1,), (2,)]
+    assert P.explode_changes(df.select("Op", "Data")).count() == 2
+    assert P.filter_after(df.withColumn("day", df.Date.substr(1, 10)), "day", "2024-03-01").count() == 1
+    assert P.filter_not_null(df.select("UserData.LastVisitIp"), "LastVisitIp").count() == 1
+    assert P.filter_equals(df, "Op", "buychest").count() == 0
+    payloads = P.project_array_field(df, "Data.Data", "payloads").first().payloads
+    assert payloads == ['{"use": 1}', '{"id": 2}']
