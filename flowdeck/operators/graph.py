@@ -2,11 +2,15 @@
 
 Two nodes are linked when they share a hub. Labels start as the node ids
 and spread through hubs: each round a hub takes the smallest label of its
-nodes and each node the smallest label of its hubs, until no label changes.
-Every round is two grouped minimums and two equi joins, each a partial
-aggregation or a shuffle on its key, and the label table is checkpointed to
-the shared work folder so lineage stays one round deep. The loop runs to
-convergence (no round cap), so the result is exact.
+nodes and each node the smallest label of its hubs. Each round also jumps
+pointers: a node takes the label of the node named by its label, which is
+in the same component and never larger. That halves long chains every
+round, so a path of length d settles in about log2(d) rounds instead of d.
+Every round is grouped minimums and equi joins (partial aggregations or
+shuffles on their keys; adaptive execution splits the hot key of a giant
+component), and the label table is checkpointed to the shared work folder
+so lineage stays one round deep. The loop runs until no label changes (no
+round cap), so the result is exact.
 """
 
 from __future__ import annotations
@@ -30,9 +34,14 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         hub_labels = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         offers = (edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"))
+        stepped = (labels.join(offers, "node", "left")
+                   .select("node", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
+        target = stepped.select(F.col("node").alias("_target"), F.col("label").alias("_jump"))
+        updated = (stepped.join(target, stepped["label"] == target["_target"], "left")
+                   .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
+                   .withColumn("_changed", F.col("label") < F.col("_old"))
+                   .drop("_old")
                    .checkpoint())
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")

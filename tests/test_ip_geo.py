@@ -95,3 +95,15 @@ def test_components_on_built_graph(spark):
     from flowdeck.operators.graph import connected_components
     got = {r.node: (r.component, r.size) for r in connected_components(nodes, links).collect()}
     assert got == {1: (1, 2), 7: (1, 2), 3: (3, 3), 4: (3, 3), 5: (3, 3), 2: (2, 1), 6: (6, 1)}
+
+
+def test_components_on_long_chain(spark):
+    from flowdeck.operators.graph import connected_components
+    n = 40
+    # nodes numbered against the chain order, so labels must travel the whole path
+    order = [(i * 17) % n for i in range(n)]
+    nodes = spark.createDataFrame([(i,) for i in range(n)] + [(100,)], "node bigint")
+    links = spark.createDataFrame([(order[i], f"h{i}") for i in range(n - 1)] +
+                                  [(order[i + 1], f"h{i}") for i in range(n - 1)], "node bigint, hub string")
+    got = {r.node: (r.component, r.size) for r in connected_components(nodes, links).collect()}
+    assert got == {**{i: (0, n) for i in range(n)}, 100: (100, 1)}
