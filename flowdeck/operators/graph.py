@@ -8,8 +8,10 @@ in the same component and never larger. That halves long chains every
 round, so a path of length d settles in about log2(d) rounds instead of d.
 Every round is grouped minimums and equi joins (partial aggregations or
 shuffles on their keys; adaptive execution splits the hot key of a giant
-component), and the label table is checkpointed to the shared work folder
-so lineage stays one round deep. The loop runs until no label changes (no
+component), and the label table is written to the shared work folder each
+round, so lineage stays one round deep and size estimates restart from the
+files (a checkpointed frame would carry its join estimates from round to
+round, where they multiply). The loop runs until no label changes (no
 round cap), so the result is exact.
 """
 
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowdeck.session import ensure_checkpoint_dir
+from flowdeck.sinks.tables import stage
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -27,10 +29,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has a ``node`` column (every node, linked or not); ``links``
     has ``node, hub`` pairs. Node ids must be orderable (e.g. BIGINT).
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = links.select("node", "hub").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = stage(links.select("node", "hub").distinct(), "components_edges")
+    labels = stage(nodes.select("node").distinct().withColumn("label", F.col("node")), "components_labels")
     while True:
         hub_labels = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         offers = (edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer")))
@@ -41,8 +41,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         updated = (stepped.join(target, stepped["label"] == target["_target"], "left")
                    .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
                    .withColumn("_changed", F.col("label") < F.col("_old"))
-                   .drop("_old")
-                   .checkpoint())
+                   .drop("_old"))
+        updated = stage(updated, "components_labels")
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
