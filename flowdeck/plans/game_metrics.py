@@ -554,3 +554,57 @@ def daily_zone_dashboard_job(spark: SparkSession, folder: str, path: str | None
     target = path or run_folder(spark, "tables/daily_zone_dashboard")
     daily_zone_dashboard(read_user_flow(spark, folder)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---- payment channels and role levels ------------------------------------------
+
+
+def recharge_by_channel(flow: DataFrame) -> DataFrame:
+    """Per (day, payment channel): settled order changes and their exact amount.
+
+    Each ``SettleOrder`` change of a recharge action is one order; its
+    payload names the channel (null when absent, a group of its own).
+    """
+    kept = F.filter("Data", lambda x: x["Type"] == "SettleOrder")
+    changes = (flow.where(F.col("Op") == "SettleOrder")
+               .select(C.day_of("Date").alias("day"), F.explode(kept).alias("c")))
+    return (changes.select("day", C.json_text("c.Data", "Channel").alias("channel"),
+                           F.coalesce(C.json_decimal("c.Data", "Amount"), F.lit(0).cast("decimal(18,2)")).alias("amount"))
+            .groupBy("day", "channel")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
+
+
+RECHARGE_BY_CHANNEL_SQL = """
+WITH c AS (SELECT substr(Date, 1, 10) AS day, unnest(Data) AS d FROM user_flow WHERE Op = 'SettleOrder')
+SELECT day, json_extract_string(d.Data, '$.Channel') AS channel, count(*) AS orders,
+       CAST(sum(coalesce(TRY_CAST(json_extract_string(d.Data, '$.Amount') AS DECIMAL(18, 2)), 0)) AS DECIMAL(28, 2)) AS amount
+FROM c WHERE d.Type = 'SettleOrder' GROUP BY 1, 2
+"""
+
+
+def role_level_distribution(flow: DataFrame) -> DataFrame:
+    """Per zone: how many roles stand at each level, by the latest level seen there.
+
+    A role's latest level in a zone is its ``Lv`` on its latest action there
+    (the higher level when two actions share that second); ``max`` of a
+    (Date, Lv) struct finds it in one partial aggregation.
+    """
+    latest = (flow.where(F.col("Date").isNotNull() & F.col("UserData.Uid").isNotNull()
+                         & F.col("UserData.Lv").isNotNull())
+              .groupBy(C.zone_of().alias("zone_id"), F.col("UserData.Uid").alias("account"))
+              .agg(F.max(F.struct(F.col("Date"), F.col("UserData.Lv").alias("lv"))).alias("last")))
+    return (latest.groupBy("zone_id", F.col("last.lv").alias("level"))
+            .agg(F.count(F.lit(1)).alias("roles")))
+
+
+ROLE_LEVEL_DISTRIBUTION_SQL = f"""
+WITH ranked AS (
+    SELECT {ZONE_SQL} AS zone_id, UserData.Uid AS account, UserData.Lv AS lv,
+           row_number() OVER (PARTITION BY {ZONE_SQL}, UserData.Uid ORDER BY Date DESC, UserData.Lv DESC) AS rn
+    FROM user_flow WHERE Date IS NOT NULL AND UserData.Uid IS NOT NULL AND UserData.Lv IS NOT NULL
+)
+SELECT zone_id, lv AS level, count(*) AS roles FROM ranked WHERE rn = 1 GROUP BY 1, 2
+"""
+
+recharge_by_channel_job = _job(recharge_by_channel)
+role_level_distribution_job = _job(role_level_distribution)

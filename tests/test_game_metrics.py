@@ -24,6 +24,8 @@ CASES = [
     (M.revenue_per_active_account, M.REVENUE_PER_ACTIVE_ACCOUNT_SQL),
     (M.daily_zone_dashboard, M.DAILY_ZONE_DASHBOARD_SQL),
     (M.role_sessions, M.ROLE_SESSIONS_SQL),
+    (M.recharge_by_channel, M.RECHARGE_BY_CHANNEL_SQL),
+    (M.role_level_distribution, M.ROLE_LEVEL_DISTRIBUTION_SQL),
 ]
 
 
