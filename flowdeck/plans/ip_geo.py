@@ -184,8 +184,14 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unresolved_ips_job(spark: SparkSession, folder: str, after_day: str = SAMPLE_AFTER_DAY) -> DataFrame:
-    """IPs seen after ``after_day`` that ``ip_geo`` does not hold."""
-    return unresolved_ips(_facts(spark, folder), read_table(spark, folder, "ip_geo"), after_day)
+    """IPs seen after ``after_day`` that ``ip_geo`` does not hold.
+
+    A day after ``after_day`` implies a ``Date`` text greater than it, so
+    that weaker condition is added where the scan can use it: Parquet skips
+    row groups whose newest ``Date`` is not later.
+    """
+    recent = read_user_flow(spark, folder).where(F.col("Date") > after_day)
+    return unresolved_ips(G.daily_account_ips(recent), read_table(spark, folder, "ip_geo"), after_day)
 
 
 def enrich_ips_job(spark: SparkSession, folder: str, after_day: str = SAMPLE_AFTER_DAY) -> DataFrame:

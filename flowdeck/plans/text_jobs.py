@@ -16,6 +16,7 @@ from flowdeck.operators.ranking import global_rank, top_n
 from flowdeck.session import run_folder
 from flowdeck.sinks.files import write_text_lines
 from flowdeck.sinks.messages import land_messages
+from flowdeck.sinks.tables import stage
 from flowdeck.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -199,14 +200,12 @@ GROUP BY 1, 2
 def word_count_job(spark: SparkSession, folder: str, output: str | None = None, show: int = 20) -> DataFrame:
     """Count words of the folder's text lines; print a preview and save ``word:count`` lines.
 
-    The counts are saved once as text (failing if ``output`` exists) and
-    once as Parquet beside it, which is what is returned, so the work is
-    not repeated for the preview or the caller.
+    The counts are computed once into the work folder; the text lines are
+    then written to ``output``, failing if it already exists (nothing is
+    written there in that case), and the counts are returned.
     """
     target = output or run_folder(spark, "text/word_count")
-    counts = word_count(read_table(spark, folder, "text_lines"))
-    counts.write.mode("errorifexists").parquet(f"{target}.parquet")
-    saved = spark.read.parquet(f"{target}.parquet")
+    saved = stage(word_count(read_table(spark, folder, "text_lines")), "word_count")
     write_text_lines(saved.select(C.key_count_line("word", "count").alias("value")), target)
     saved.show(show, truncate=False)
     return saved

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowdeck import schemas
-from flowdeck.sources.tables import read_table
 
 
 def read_user_flow_json(spark: SparkSession, paths: str | list[str], mode: str = "PERMISSIVE") -> DataFrame:
@@ -23,5 +22,5 @@ def read_user_flow_json(spark: SparkSession, paths: str | list[str], mode: str =
 
 
 def read_user_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed action logs: the ``user_flow`` Parquet table of ``folder``."""
-    return read_table(spark, folder, "user_flow")
+    """Landed action logs: the ``user_flow`` Parquet table of ``folder``, read with the declared schema."""
+    return spark.read.schema(schemas.USER_FLOW_LANDED).parquet(f"{folder.rstrip('/')}/user_flow.parquet")

@@ -102,6 +102,17 @@ def count_per_batch(stream: DataFrame, count, table: BatchTable, checkpoint: str
     return per_batch(stream, with_batch(handle), checkpoint, interval, available_now)
 
 
+def start_stream_word_count(stream: DataFrame, table: BatchTable, checkpoint: str, interval: str = WORD_INTERVAL):
+    """Word counts of each micro-batch of a topic, every ``interval`` (2 seconds), stored per batch."""
+    return count_per_batch(stream, batch_word_count, table, checkpoint, interval)
+
+
+def start_log_passthrough(stream: DataFrame, table: BatchTable, checkpoint: str, interval: str = LOG_INTERVAL,
+                          preview: int = 10):
+    """Access-log messages as text every ``interval`` (3 seconds), printing each batch's first rows."""
+    return count_per_batch(stream, batch_log_lines, table, checkpoint, interval, preview=preview)
+
+
 def _replay(spark: SparkSession, name: str, stream: DataFrame, count) -> DataFrame:
     base = run_folder(spark, f"streams/{name}")
     table = BatchTable(f"{base}/result")

@@ -283,3 +283,20 @@ def test_device_windows_final_counts(spark, sf001, tmp_path):
     got = table.read(spark).select("day", "device", "readings")
     assert got.count() > 0
     assert as_bag(tuple(r) for r in got.collect()) == as_bag(tuple(r) for r in want.collect())
+
+
+def test_interval_trigger_runs_batches(spark, word_landing, tmp_path):
+    folder, parts = word_landing
+    table = BatchTable(str(tmp_path / "out"))
+    query = SC.start_stream_word_count(message_stream(spark, folder), table, str(tmp_path / "ck"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    total = Counter()
+    for r in table.read(spark).collect():
+        total[r.word] += r["count"]
+    want = Counter()
+    for p in parts:
+        want.update(_tokens(p))
+    assert total == want
