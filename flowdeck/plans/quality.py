@@ -155,23 +155,30 @@ def report_input(flow: DataFrame) -> DataFrame:
 
 
 def daily_reports_run(flow: DataFrame, tables: dict[str, ReportTable] | None = None,
-                      stage_path: str | None = None) -> DataFrame:
+                      stage_path: str | None = None, parallel: int = 5) -> DataFrame:
     """Read the logs once, append the five daily reports, return rows per report.
 
     The narrow projection is written once to the work folder; each report
     then scans that small table instead of re-reading and re-parsing the
-    raw logs.
+    raw logs. The five appends are independent Spark jobs and are submitted
+    from ``parallel`` threads, so small reports do not wait for large ones.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = flow.sparkSession
     path = stage_path or run_folder(spark, "stage/daily_reports")
     report_input(flow).write.mode("errorifexists").parquet(path)
     staged = spark.read.parquet(path)
-    counts = []
-    for name, report in DAILY_REPORTS:
+
+    def produce(item):
+        name, report = item
         table = (tables or {}).get(name) or ReportTable.in_work_root(spark, name)
-        written = table.append(report(staged))
-        counts.append((name, written.count()))
-        log.info("%s: %d rows appended", name, counts[-1][1])
+        rows = table.append(report(staged)).count()
+        log.info("%s: %d rows appended", name, rows)
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(produce, DAILY_REPORTS))
     return spark.createDataFrame(counts, "report string, rows_written bigint")
 
 
