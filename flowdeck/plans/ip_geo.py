@@ -49,7 +49,10 @@ WHERE day > '{SAMPLE_AFTER_DAY}' AND ip NOT IN (SELECT ip FROM ip_geo WHERE ip I
 
 
 def best_answers(geo_answers: DataFrame) -> DataFrame:
-    """One successful answer per IP: the latest, ties broken by the smallest attributes."""
+    """One successful answer per IP: the latest, ties broken by the smallest attributes.
+
+    Attributes compare as text in column order, a null before any text.
+    """
     ok = geo_answers.where((F.col("code") == 0) & F.col("data.ip").isNotNull())
     order = F.struct(-F.unix_micros(F.col("asked_at")), *[F.col(f"data.{a}") for a in schemas.GEO_ATTRIBUTES])
     best = ok.groupBy(F.col("data.ip").alias("ip")).agg(F.min_by("data", order).alias("d"))
@@ -62,7 +65,7 @@ def enrich_ips(ips: DataFrame, geo_answers: DataFrame) -> DataFrame:
 
 
 _ATTRS_SQL = ", ".join(f"data.{a} AS {a}" for a in schemas.GEO_ATTRIBUTES)
-_ORDER_SQL = ", ".join(f"data.{a}" for a in schemas.GEO_ATTRIBUTES)
+_ORDER_SQL = ", ".join(f"data.{a} NULLS FIRST" for a in schemas.GEO_ATTRIBUTES)
 
 ENRICH_IPS_SQL = f"""
 WITH ips AS ({UNRESOLVED_IPS_SQL}),
