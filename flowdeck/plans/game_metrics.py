@@ -514,15 +514,14 @@ revenue_per_active_account_job = _job(revenue_per_active_account)
 
 def role_sessions(flow: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Play sessions per role: runs of actions with gaps of at most ``gap_minutes``."""
-    from flowdeck.operators.sessions import sessionize
+    from flowdeck.operators.sessions import session_summary
 
     rows = (flow.where(F.col("Date").isNotNull() & F.col("UserData.Uid").isNotNull())
             .select(F.col("UserData.Uid").alias("account"), C.local_time("Date").alias("t"),
                     F.col("Op").alias("op"), C.zone_of().alias("zone_id")))
-    return (sessionize(rows, "account", "t", gap_minutes)
-            .groupBy("account", "session_start")
-            .agg(F.max("t").alias("session_end"), F.count(F.lit(1)).alias("actions"),
-                 F.count_distinct("op").alias("ops"), F.count_distinct("zone_id").alias("zones")))
+    s = session_summary(rows, "account", "t", gap_minutes, distinct=["op", "zone_id"])
+    return s.select("account", "session_start", "session_end", F.col("rows").alias("actions"),
+                    F.col("op_distinct").alias("ops"), F.col("zone_id_distinct").alias("zones"))
 
 
 ROLE_SESSIONS_SQL = f"""
