@@ -10,7 +10,6 @@ collapsed map-side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowdeck.functions import columns as C

@@ -23,7 +23,6 @@ from flowdeck.plans import weblog as W
 from flowdeck.sources.streams import landing_stream, seeded_start
 from flowdeck.streaming import counts as SC
 from flowdeck.streaming import stateful as ST
-from flowdeck.streaming.runner import run_to_end
 from flowdeck.streaming.tables import BatchTable, UpdateLog
 from tests.conftest import as_bag, assert_same_rows, duckdb_rows
 

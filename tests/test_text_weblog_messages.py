@@ -5,7 +5,6 @@ import pytest
 from flowdeck.plans import messages as MS
 from flowdeck.plans import text_jobs as TJ
 from flowdeck.plans import weblog as W
-from flowdeck.sources.tables import read_table
 from tests.conftest import assert_same_rows, duckdb_rows
 
 TEXT = [
