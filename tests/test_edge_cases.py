@@ -232,3 +232,11 @@ def test_projection_operators(spark):
     assert P.filter_equals(df, "Op", "buychest").count() == 0
     payloads = P.project_array_field(df, "Data.Data", "payloads").first().payloads
     assert payloads == ['{"use": 1}', '{"id": 2}']
+
+
+def test_json_key_counts_always_has_null_row(spark):
+    from flowdeck.plans.messages import json_key_counts
+    msgs = spark.createDataFrame([(b'{"a": 1, "a": 2}', "j", 0, 0), (b'{"A": 1}', "j", 0, 1), (b'{"a": 1}', "j", 0, 1)],
+                                 "value binary, topic string, partition int, offset bigint")
+    got = {r.key: r.messages for r in json_key_counts(msgs).collect()}
+    assert got == {"a": 1, "A": 1, None: 0}

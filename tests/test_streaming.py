@@ -299,3 +299,74 @@ def test_interval_trigger_runs_batches(spark, word_landing, tmp_path):
     for p in parts:
         want.update(_tokens(p))
     assert total == want
+
+
+def _write_json_flow(folder, sf001, months):
+    """Land action rows of the given delivery months as JSON Lines files named like the shipper's."""
+    import json as _json
+    os.makedirs(folder, exist_ok=True)
+    con = duckdb.connect()
+    start = time.time() - 1000
+    for i, month in enumerate(months):
+        rows = con.execute(f"""
+            SELECT Date, Time, Op, Uid, Data, UserData FROM read_parquet('{os.path.join(sf001, "user_flow.parquet")}')
+            WHERE file_name = 'game_z_node00_s101_UserFlow_{month}.json'""").fetchall()
+        path = os.path.join(folder, f"game_z_node00_s101_UserFlow_{month}.json")
+        with open(path, "w") as out:
+            for date, t, op, uid, data, user in rows:
+                rec = {"Date": date, "Time": t, "Op": op, "Uid": uid, "UserData": user,
+                       "Data": None if data is None else [{"Type": d["Type"], "Data": _json.loads(d["Data"])
+                                                           if d["Data"] and d["Data"][0] in "{[" else d["Data"]}
+                                                          for d in data]}
+                out.write(_json.dumps(rec) + "\n")
+        os.utime(path, (start + i * 10, start + i * 10))
+
+
+def test_json_landing_stream_with_restart(spark, sf001, tmp_path):
+    from flowdeck.sources.streams import user_flow_json_stream
+    folder = str(tmp_path / "json")
+    _write_json_flow(folder, sf001, ["2024-03", "2024-04"])
+    log = UpdateLog(str(tmp_path / "log"), ["day", "zone_id"])
+    ck = str(tmp_path / "ck")
+    ST.daily_active_accounts_stream(user_flow_json_stream(spark, folder, 1), log, ck,
+                                    available_now=True).awaitTermination()
+    _write_json_flow(folder, sf001, ["2024-05"])
+    ST.daily_active_accounts_stream(user_flow_json_stream(spark, folder, 1), log, ck,
+                                    available_now=True).awaitTermination()
+    want = duckdb_rows(sf001, G.DAILY_ACTIVE_ACCOUNTS_SQL.replace(
+        "FROM user_flow", "FROM user_flow WHERE file_name LIKE 'game_z_node00_s101_UserFlow_2024-0%'"))
+    assert log.table.batches(spark).count() == 3
+    assert_same_rows(log.current(spark), want)
+
+
+def test_running_count_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
+    folder = str(tmp_path / "land")
+    parts = split_table(os.path.join(sf001, "word_messages.parquet"), WORD_PARTS)
+    write_landing(folder, parts[:1])
+    log = UpdateLog(str(tmp_path / "log"), ["word"])
+    ck = str(tmp_path / "ck")
+    ST.running_word_count(message_stream(spark, folder), log, ck, available_now=True).awaitTermination()
+    for i, p in enumerate(parts[1:], start=1):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(p, path)
+    ST.running_word_count(message_stream(spark, folder), log, ck, available_now=True).awaitTermination()
+    want = Counter()
+    for p in parts:
+        want.update(_tokens(p))
+    assert {r.word: r["count"] for r in log.current(spark).collect()} == dict(want)
+
+
+def test_agent_landing_word_count(spark, tmp_path):
+    from flowdeck.streaming.counts import landing_word_count
+    folder = tmp_path / "agent"
+    folder.mkdir()
+    start = time.time() - 1000
+    for i, text in enumerate(["a b\nb", "c  c\n"]):
+        path = folder / f"events-{i}.log"
+        path.write_text(text)
+        os.utime(path, (start + i * 10, start + i * 10))
+    table = BatchTable(str(tmp_path / "out"))
+    landing_word_count(spark, str(folder), table, str(tmp_path / "ck"), available_now=True,
+                       max_files_per_trigger=1).awaitTermination()
+    got = sorted((r.batch_id, r.word, r["count"]) for r in table.read(spark).collect())
+    assert got == [(0, "a", 1), (0, "b", 2), (1, "", 1), (1, "c", 2)]
