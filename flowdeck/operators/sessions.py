@@ -75,10 +75,17 @@ def session_summary(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     each point's row count is added once (at position 0 of its values),
     distinct values are counted by Spark's partial distinct aggregation.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.collect_set(F.col(c).cast("string")).alias(f"_set_{c}") for c in distinct]
-    aggs += [F.max(F.col(c).isNotNull()).alias(f"_any_{c}") for c in any_not_null]
-    points = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(key, ts).agg(*aggs)
+    # Identical (key, second, values) tuples first collapse in a plain hash
+    # aggregation; the value sets are then built per second from those tuples.
+    flags = [F.col(c).isNotNull().alias(f"_nn_{c}") for c in any_not_null]
+    tuples = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+              .select(key, ts, *[F.col(c).cast("string").alias(c) for c in distinct], *flags)
+              .groupBy(key, ts, *distinct, *[f"_nn_{c}" for c in any_not_null])
+              .agg(F.count(F.lit(1)).alias("_n")))
+    aggs = [F.sum("_n").alias("_rows")]
+    aggs += [F.collect_set(c).alias(f"_set_{c}") for c in distinct]
+    aggs += [F.max(f"_nn_{c}").alias(f"_any_{c}") for c in any_not_null]
+    points = tuples.groupBy(key, ts).agg(*aggs)
     assigned = _sessions_of_points(points, key, ts, gap_minutes, "hour")
     tagged = [F.transform(f"_set_{c}", _tagger(c)) for c in distinct]
     values = F.concat(*tagged) if len(tagged) > 1 else (tagged[0] if tagged else F.array())
