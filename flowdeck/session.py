@@ -8,7 +8,6 @@ without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,25 +43,25 @@ def build_session(app_name: str = "flowdeck", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``.
 
-    When it is unset, a local-mode session gets a new private folder (and the
-    setting is filled in, so RDD checkpoints land there too); any other
-    master is refused, because a machine-local folder is not visible to the
-    executors of a cluster.
+    When it is unset, the context's checkpoint folder is used if one was
+    set. Otherwise a local-mode session gets a new private folder, registered
+    as the context's checkpoint folder so later calls find it again; any
+    other master is refused, because a machine-local folder is not visible
+    to the executors of a cluster.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError(
             f"set {CHECKPOINT_CONF} to a folder on shared storage; "
             "flowdeck keeps stream checkpoints and job tables there")
-    root = tempfile.mkdtemp(prefix="flowdeck-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowdeck-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
