@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowdeck.session import run_folder, work_root
 
@@ -83,5 +84,8 @@ class ReportTable:
         (df.withColumn("run_id", F.lit(run_id))
          .write.mode("append").partitionBy("run_id").parquet(self.path))
         log.info("appended run %s to %s", run_id, self.path)
-        written = df.sparkSession.read.parquet(self.path)
+        # Read back with this frame's schema: older runs in the table may
+        # carry other columns, and must not decide what this run looks like.
+        schema = T.StructType(df.schema.fields + [T.StructField("run_id", T.StringType())])
+        written = df.sparkSession.read.schema(schema).parquet(self.path)
         return written.where(F.col("run_id") == run_id).select(*df.columns)

@@ -240,3 +240,11 @@ def test_json_key_counts_always_has_null_row(spark):
                                  "value binary, topic string, partition int, offset bigint")
     got = {r.key: r.messages for r in json_key_counts(msgs).collect()}
     assert got == {"a": 1, "A": 1, None: 0}
+
+
+def test_report_table_keeps_runs_apart(spark, tmp_path):
+    table = ReportTable(path=str(tmp_path / "report"))
+    first = table.append(spark.createDataFrame([("2024-03-01", 1)], "day string, n bigint"))
+    second = table.append(spark.createDataFrame([("2024-03-02", 2, "x")], "day string, n bigint, extra string"))
+    assert [tuple(r) for r in first.collect()] == [("2024-03-01", 1)]
+    assert [tuple(r) for r in second.collect()] == [("2024-03-02", 2, "x")]
