@@ -25,11 +25,17 @@ from flowdeck.sinks.tables import stage
 
 
 def _sessions_of_points(points: DataFrame, key: str, ts: str, gap_minutes: int, bucket: str) -> DataFrame:
-    """``points`` (distinct in key and ts) with the ``session_start`` each belongs to."""
+    """``points`` (distinct in key and ts) with the ``session_start`` each belongs to.
+
+    If ``points`` already has a ``_bucket`` column (and is partitioned by
+    key and bucket), the window reuses that partitioning.
+    """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    if "_bucket" not in points.columns:
+        points = points.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
     w = Window.partitionBy(key, "_bucket").orderBy(ts)
     prev = F.lag(ts).over(w)
-    numbered = (points.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    numbered = (points
                 .withColumn("_new", (prev.isNull() | (F.col(ts) > prev + gap)).cast("int"))
                 .withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                 .drop("_new"))
@@ -75,17 +81,21 @@ def session_summary(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     each point's row count is added once (at position 0 of its values),
     distinct values are counted by Spark's partial distinct aggregation.
     """
-    # Identical (key, second, values) tuples first collapse in a plain hash
-    # aggregation; the value sets are then built per second from those tuples.
+    # One shuffle, by (key, hour): the collapse of identical (key, second,
+    # values) tuples, the per-second value sets and the per-hour window all
+    # group by supersets of (key, hour), so none of them shuffles again. A
+    # partition holds what one key does in one hour.
     flags = [F.col(c).isNotNull().alias(f"_nn_{c}") for c in any_not_null]
-    tuples = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-              .select(key, ts, *[F.col(c).cast("string").alias(c) for c in distinct], *flags)
-              .groupBy(key, ts, *distinct, *[f"_nn_{c}" for c in any_not_null])
+    bucketed = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+                .select(key, ts, F.date_trunc("hour", F.col(ts)).alias("_bucket"),
+                        *[F.col(c).cast("string").alias(c) for c in distinct], *flags)
+                .repartition(key, "_bucket"))
+    tuples = (bucketed.groupBy(key, "_bucket", ts, *distinct, *[f"_nn_{c}" for c in any_not_null])
               .agg(F.count(F.lit(1)).alias("_n")))
     aggs = [F.sum("_n").alias("_rows")]
     aggs += [F.collect_set(c).alias(f"_set_{c}") for c in distinct]
     aggs += [F.max(f"_nn_{c}").alias(f"_any_{c}") for c in any_not_null]
-    points = tuples.groupBy(key, ts).agg(*aggs)
+    points = tuples.groupBy(key, "_bucket", ts).agg(*aggs)
     assigned = _sessions_of_points(points, key, ts, gap_minutes, "hour")
     tagged = [F.transform(f"_set_{c}", _tagger(c)) for c in distinct]
     values = F.concat(*tagged) if len(tagged) > 1 else (tagged[0] if tagged else F.array())
