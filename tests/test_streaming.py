@@ -370,3 +370,18 @@ def test_agent_landing_word_count(spark, tmp_path):
                        max_files_per_trigger=1).awaitTermination()
     got = sorted((r.batch_id, r.word, r["count"]) for r in table.read(spark).collect())
     assert got == [(0, "a", 1), (0, "b", 2), (1, "", 1), (1, "c", 2)]
+
+
+def test_diamond_spend_watermark_final_days(spark, sf001, tmp_path):
+    folder = str(tmp_path / "land")
+    write_landing(folder, split_table(os.path.join(sf001, "user_flow.parquet"), ["true"]))
+    table = BatchTable(str(tmp_path / "t"))
+    ST.diamond_spend_watermarked(flow_stream(spark, folder, sf001), table, str(tmp_path / "ck"),
+                                 lateness="2 days", available_now=True).awaitTermination()
+    got = {(r.day, r.zone_id): r.amount for r in table.read(spark).collect()}
+    # brute force: local days whose end lies at or before the latest action time minus two days
+    latest = duckdb_rows(sf001, "SELECT max(CAST(Date AS TIMESTAMP)) FROM user_flow")[0][0]
+    spend = duckdb_rows(sf001, f"""
+        SELECT day, zone_id, amount FROM ({G.DAILY_DIAMOND_SPEND_SQL})
+        WHERE CAST(day AS TIMESTAMP) + INTERVAL 1 DAY <= TIMESTAMP '{latest}' - INTERVAL 2 DAY""")
+    assert got and got == {(d, z): a for d, z, a in spend}
