@@ -546,11 +546,19 @@ daily_zone_dashboard_query = _job(daily_zone_dashboard)
 
 
 def daily_zone_dashboard_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the daily zone dashboard table and return its rows."""
+    """Write the daily zone dashboard table and return its rows.
+
+    The four inputs come from one read of the action logs: the narrow
+    projection that the daily reports share is staged once, and every part
+    of the dashboard scans that instead of the raw logs.
+    """
+    from flowdeck.plans.quality import report_input
     from flowdeck.session import run_folder
+    from flowdeck.sinks.tables import stage
 
     target = path or run_folder(spark, "tables/daily_zone_dashboard")
-    daily_zone_dashboard(read_user_flow(spark, folder)).write.mode("overwrite").parquet(target)
+    narrow = stage(report_input(read_user_flow(spark, folder)), "dashboard_input")
+    daily_zone_dashboard(narrow).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
