@@ -385,3 +385,17 @@ def test_diamond_spend_watermark_final_days(spark, sf001, tmp_path):
         SELECT day, zone_id, amount FROM ({G.DAILY_DIAMOND_SPEND_SQL})
         WHERE CAST(day AS TIMESTAMP) + INTERVAL 1 DAY <= TIMESTAMP '{latest}' - INTERVAL 2 DAY""")
     assert got and got == {(d, z): a for d, z, a in spend}
+
+
+def test_update_log_compaction(spark, tmp_path):
+    log = UpdateLog(str(tmp_path / "log"), ["word"])
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "word string, count bigint")
+    log.write(rows([("a", 1), ("b", 1)]), 0)
+    log.write(rows([("a", 3)]), 1)
+    assert log.compact(spark) == 1
+    log.write(rows([("b", 5), ("c", 1)]), 2)
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 3), ("b", 5), ("c", 1)]
+    assert log.compact(spark) == 2
+    assert log.compact(spark) == 2
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 3), ("b", 5), ("c", 1)]
