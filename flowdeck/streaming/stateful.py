@@ -25,9 +25,15 @@ from flowdeck.streaming.runner import per_batch, with_batch
 from flowdeck.streaming.tables import BatchTable, UpdateLog
 
 
-def _to_log(log: UpdateLog):
+# Batches between snapshots of a result's update log.
+COMPACT_EVERY = 100
+
+
+def _to_log(log: UpdateLog, compact_every: int = COMPACT_EVERY):
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(batch.sparkSession)
     return handle
 
 
