@@ -399,3 +399,21 @@ def test_update_log_compaction(spark, tmp_path):
     assert log.compact(spark) == 2
     assert log.compact(spark) == 2
     assert sorted(map(tuple, log.current(spark).collect())) == [("a", 3), ("b", 5), ("c", 1)]
+
+
+def test_bounded_deduplication_drops_copies(spark, sf001, tmp_path):
+    folder = str(tmp_path / "land")
+    # the last file repeats messages of the earlier ones, with their original broker times
+    write_landing(folder, split_table(os.path.join(sf001, "access_messages.parquet"), ACCESS_PARTS))
+    table = BatchTable(str(tmp_path / "t"))
+
+    def handle(batch, batch_id):
+        table.write(batch.select("topic", "partition", "offset"), batch_id)
+
+    from flowdeck.streaming.runner import per_batch
+    query = per_batch(ST.unique_messages(message_stream(spark, folder), horizon="3650 days"), handle,
+                      str(tmp_path / "ck"), available_now=True)
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in table.read(spark).select("topic", "partition", "offset").collect())
+    want = sorted(duckdb_rows(sf001, 'SELECT DISTINCT topic, partition, "offset" FROM access_messages'))
+    assert got == want
