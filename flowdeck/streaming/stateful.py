@@ -71,7 +71,9 @@ def unique_messages(messages: DataFrame, horizon: str | None = None) -> DataFram
     Without ``horizon`` the state keeps every message's coordinates (exact
     for any delay; use the RocksDB state store). With ``horizon`` (such as
     "2 days") copies are only recognised within that span of broker time,
-    and the state is bounded by it.
+    and the state is bounded by it; a message older than the newest broker
+    time minus ``horizon`` is dropped as late, so the horizon must exceed
+    the longest out-of-order delivery delay.
     """
     if horizon is None:
         return messages.dropDuplicates(MESSAGE_KEY)
