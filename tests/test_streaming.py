@@ -417,3 +417,11 @@ def test_bounded_deduplication_drops_copies(spark, sf001, tmp_path):
     got = sorted(tuple(r) for r in table.read(spark).select("topic", "partition", "offset").collect())
     want = sorted(duckdb_rows(sf001, 'SELECT DISTINCT topic, partition, "offset" FROM access_messages'))
     assert got == want
+
+
+def test_kafka_starting_offsets_from_seeds():
+    import json
+    from flowdeck.sources.streams import starting_offsets_json
+    seeds = [("word_lines", 0, 57), ("word_lines", 1, 1012), ("devices", 2, 15)]
+    got = json.loads(starting_offsets_json(seeds, "word_lines", [0, 1, 2]))
+    assert got == {"word_lines": {"0": 57, "1": 1012, "2": -1}}
