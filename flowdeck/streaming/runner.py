@@ -1,9 +1,9 @@
 """Running a batch function on every micro-batch of a stream.
 
-The reference behaviour of the stream jobs is a count that starts from zero
-in every batch. A streaming ``groupBy().count()`` would keep running totals
-instead, so those jobs apply a plain batch function inside ``foreachBatch``,
-and the function's output gains the batch id.
+The per-batch stream jobs report counts that start from zero in every
+micro-batch. A streaming ``groupBy().count()`` would keep running totals
+instead, so those jobs apply a plain batch function inside
+``foreachBatch``, and the function's output gains the batch id.
 """
 
 from __future__ import annotations
