@@ -29,7 +29,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has a ``node`` column (every node, linked or not); ``links``
     has ``node, hub`` pairs. Node ids must be orderable (e.g. BIGINT).
     """
-    edges = stage(links.select("node", "hub").distinct(), "components_edges")
+    # A hub with a single node links nothing: drop its edges once, up front,
+    # so every round works only on hubs that join two or more nodes.
+    distinct_links = links.select("node", "hub").distinct()
+    shared = distinct_links.groupBy("hub").agg(F.count(F.lit(1)).alias("_nodes")).where("_nodes >= 2")
+    edges = stage(distinct_links.join(shared.select("hub"), "hub", "left_semi"), "components_edges")
     labels = stage(nodes.select("node").distinct().withColumn("label", F.col("node")), "components_labels")
     while True:
         hub_labels = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
