@@ -16,6 +16,7 @@ from flowdeck.functions import columns as C
 from flowdeck.operators.joins import join_on_keys
 from flowdeck.operators.ranking import top_n_per_group
 from flowdeck.plans import game_reports as G
+from flowdeck.sinks.tables import stage
 from flowdeck.sources.user_flow import read_user_flow
 
 ZONE_SQL = "string_split(file_name, '_')[4]"
@@ -357,8 +358,12 @@ def _days_after_creation(flow: DataFrame, rows: DataFrame, creations: DataFrame)
 
 
 def role_retention(flow: DataFrame) -> DataFrame:
-    """Per creation (day, zone): new roles and those active 1 and 7 days later."""
-    creations = role_creations(flow)
+    """Per creation (day, zone): new roles and those active 1 and 7 days later.
+
+    The creations (one small row per new role) are staged once, because both
+    the cohorts and the activity join read them.
+    """
+    creations = stage(role_creations(flow), "role_creations")
     offsets = _days_after_creation(flow, flow, creations)
     flags = (offsets.where(F.col("offset").isin(1, 7)).groupBy("account")
              .agg(F.max((F.col("offset") == 1).cast("int")).alias("d1"),
@@ -386,8 +391,8 @@ FROM roles r GROUP BY 1, 2
 
 
 def new_role_payer_funnel(flow: DataFrame) -> DataFrame:
-    """Per creation (day, zone): roles paying on day 0 and within 7 days."""
-    creations = role_creations(flow)
+    """Per creation (day, zone): roles paying on day 0 and within 7 days (creations staged once)."""
+    creations = stage(role_creations(flow), "role_creations")
     offsets = _days_after_creation(flow, flow.where(F.col("Op") == "SettleOrder"), creations)
     flags = (offsets.where(F.col("offset").between(0, 7)).groupBy("account")
              .agg(F.max((F.col("offset") == 0).cast("int")).alias("d0"), F.lit(1).alias("d7")))
