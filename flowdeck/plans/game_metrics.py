@@ -559,7 +559,6 @@ def daily_zone_dashboard_job(spark: SparkSession, folder: str, path: str | None
     """
     from flowdeck.plans.quality import report_input
     from flowdeck.session import run_folder
-    from flowdeck.sinks.tables import stage
 
     target = path or run_folder(spark, "tables/daily_zone_dashboard")
     narrow = stage(report_input(read_user_flow(spark, folder)), "dashboard_input")
