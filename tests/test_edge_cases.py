@@ -248,3 +248,14 @@ def test_report_table_keeps_runs_apart(spark, tmp_path):
     second = table.append(spark.createDataFrame([("2024-03-02", 2, "x")], "day string, n bigint, extra string"))
     assert [tuple(r) for r in first.collect()] == [("2024-03-01", 1)]
     assert [tuple(r) for r in second.collect()] == [("2024-03-02", 2, "x")]
+
+
+def test_partitioned_jdbc_read(spark):
+    url = "jdbc:derby:memory:flowdeck_ranges;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.range(0, 1000).selectExpr("id AS account", "CAST(id % 7 AS STRING) AS zone")
+    write_jdbc(rows, url, "ROLES", props)
+    back = read_jdbc(spark, url, "ROLES", props, partition_column="account", lower_bound=0, upper_bound=1000,
+                     num_partitions=4, push_down_predicate=False)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.account for r in back.collect()) == list(range(1000))
