@@ -21,6 +21,8 @@ from flowdeck.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# A whole number and a plain decimal number, as SQL literals for the reference
+# SQL below and as the Java pattern the jobs use.
 INTEGER_SQL = "'[+-]?[0-9]+'"
 DECIMAL_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -94,13 +96,18 @@ def field_values(lines: DataFrame, sep: str, index: int) -> DataFrame:
     return lines.select(F.get(parts, index).alias("field"), (F.size(parts) > index).alias("present"))
 
 
-def top_field_values(lines: DataFrame, sep: str = "\t", index: int = 5, n: int = 5) -> tuple[DataFrame, DataFrame]:
+def top_field_values(lines: DataFrame, sep: str = "\t", index: int = 5, n: int = 5,
+                     staged: bool = False) -> tuple[DataFrame, DataFrame]:
     """The ``n`` most frequent values of one field, and the count of short lines.
 
     Returns ``(top, skipped)``; ``skipped`` is a one-row frame. Both come
-    from one grouped count: short lines form their own group.
+    from one grouped count, in which short lines form their own group; with
+    ``staged`` that count is written once to the work folder, so reading
+    both results scans the input once.
     """
     counts = field_values(lines, sep, index).groupBy("present", "field").agg(F.count(F.lit(1)).alias("count"))
+    if staged:
+        counts = stage(counts, "field_counts")
     top = top_n(counts.where("present").select(F.col("field").alias("value"), "count"),
                 [F.col("count").desc(), F.col("value").asc()], n).select("rank", "value", "count")
     skipped = counts.where(~F.col("present")).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("skipped"))
@@ -223,7 +230,7 @@ def top_words_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_field_values_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top five product ids of the order export; logs the short lines skipped."""
-    top, skipped = top_field_values(read_table(spark, folder, "order_lines"))
+    top, skipped = top_field_values(read_table(spark, folder, "order_lines"), staged=True)
     log.warning("top_field_values: %d short lines skipped", skipped.first()[0])
     return top
 
