@@ -10,11 +10,14 @@ from flowdeck.sinks.tables import write_jdbc
 from flowdeck.sources.jdbc import read_jdbc
 
 
-def stream_preview(stream: DataFrame, checkpoint: str, rows: int = 10, interval: str | None = None) -> StreamingQuery:
+def stream_preview(stream: DataFrame, checkpoint: str, rows: int = 10, interval: str | None = None,
+                   available_now: bool = False) -> StreamingQuery:
     """Print the first ``rows`` rows of every micro-batch (console sink, append mode)."""
     writer = (stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
               .option("checkpointLocation", checkpoint))
-    if interval:
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
         writer = writer.trigger(processingTime=interval)
     return writer.start()
 

@@ -425,3 +425,13 @@ def test_kafka_starting_offsets_from_seeds():
     seeds = [("word_lines", 0, 57), ("word_lines", 1, 1012), ("devices", 2, 15)]
     got = json.loads(starting_offsets_json(seeds, "word_lines", [0, 1, 2]))
     assert got == {"word_lines": {"0": 57, "1": 1012, "2": -1}}
+
+
+def test_console_preview_runs(spark, word_landing, tmp_path):
+    from flowdeck.functions.columns import message_part
+    from flowdeck.sinks.streams import stream_preview
+    folder, _ = word_landing
+    query = stream_preview(message_part(message_stream(spark, folder), "value"), str(tmp_path / "ck"), rows=3,
+                           available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0
