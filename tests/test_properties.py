@@ -45,3 +45,16 @@ def test_field_stats_matches_python(spark, values):
     assert got["count"] == len(used)
     assert got.total == (sum(used) if used else None)
     assert got.skipped == len(values) - len(used)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(counts=st.dictionaries(st.text(alphabet="abcé渠 ", max_size=4), st.integers(1, 20), min_size=1, max_size=300))
+def test_global_rank_matches_sort(spark, counts):
+    from pyspark.sql import functions as F
+
+    from flowdeck.operators.ranking import global_rank
+    df = spark.createDataFrame(list(counts.items()), "word string, count bigint")
+    got = sorted((r["rank"], r.word, r["count"]) for r in
+                 global_rank(df, [F.col("count").desc(), F.col("word").asc()]).collect())
+    order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))
+    assert got == [(i + 1, w, c) for i, (w, c) in enumerate(order)]
