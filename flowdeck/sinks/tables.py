@@ -81,11 +81,13 @@ class ReportTable:
             write_jdbc(df, self.jdbc_url, self.jdbc_table, self.properties, "append", self.columns)
             return df
         run_id = "r" + uuid.uuid4().hex
-        (df.withColumn("run_id", F.lit(run_id))
-         .write.mode("append").partitionBy("run_id").parquet(self.path))
+        # Each run writes its own partition folder, with its own commit area,
+        # so concurrent appends to one table cannot disturb each other.
+        df.write.mode("errorifexists").parquet(f"{self.path}/run_id={run_id}")
         log.info("appended run %s to %s", run_id, self.path)
         # Read back with this frame's schema: older runs in the table may
         # carry other columns, and must not decide what this run looks like.
         schema = T.StructType(df.schema.fields + [T.StructField("run_id", T.StringType())])
-        written = df.sparkSession.read.schema(schema).parquet(self.path)
+        written = df.sparkSession.read.schema(schema).option("basePath", self.path) \
+            .parquet(f"{self.path}/run_id={run_id}")
         return written.where(F.col("run_id") == run_id).select(*df.columns)

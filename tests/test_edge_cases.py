@@ -259,3 +259,15 @@ def test_partitioned_jdbc_read(spark):
                      num_partitions=4, push_down_predicate=False)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r.account for r in back.collect()) == list(range(1000))
+
+
+def test_concurrent_report_appends(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+    table = ReportTable(path=str(tmp_path / "shared"))
+
+    def append(i):
+        return table.append(spark.range(i * 100, i * 100 + 100).withColumnRenamed("id", "n")).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        assert list(pool.map(append, range(4))) == [100] * 4
+    assert sorted(r.n for r in spark.read.parquet(str(tmp_path / "shared")).collect()) == list(range(400))
