@@ -39,7 +39,7 @@ def write_landing(folder, tables):
 
 def split_table(path, where_clauses):
     con = duckdb.connect()
-    return [con.execute(f"SELECT * FROM read_parquet('{path}') WHERE {w}").to_arrow_table() for w in where_clauses]
+    return [con.sql(f"SELECT * FROM read_parquet('{path}') WHERE {w}").to_arrow_table() for w in where_clauses]
 
 
 def message_stream(spark, folder):
