@@ -1,18 +1,21 @@
 """Connected components of a bipartite node-hub graph (e.g. roles and IPs).
 
-Two nodes are linked when they share a hub. Labels start as the node ids
-and spread through hubs: each round a hub takes the smallest label of its
-nodes and each node the smallest label of its hubs. Each round also jumps
-pointers: a node takes the label of the node named by its label, which is
-in the same component and never larger. That halves long chains every
-round, so a path of length d settles in about log2(d) rounds instead of d.
-Every round is grouped minimums and equi joins (partial aggregations or
-shuffles on their keys; adaptive execution splits the hot key of a giant
-component), and the label table is written to the shared work folder each
-round, so lineage stays one round deep and size estimates restart from the
-files (a checkpointed frame would carry its join estimates from round to
-round, where they multiply). The loop runs until no label changes (no
-round cap), so the result is exact.
+Two nodes are linked when they share a hub. Links first become edges from
+each node to the smallest node of each of its hubs, so a hub of n nodes
+gives n - 1 edges, never all pairs. Then two steps alternate until the
+edges stop changing:
+
+- large star: every node hands its larger neighbours to its smallest one
+- small star: every node hands its smaller neighbours to its smallest one
+
+Both keep the components, never add edges, and end with every node linked
+to the smallest node of its component. Chains shorten by half or more per
+round. There is no round cap, so the result is exact.
+
+Every grouped minimum is a partial aggregation. It is written to the work
+folder before it is joined, so both sides of the join are plain scans and
+adaptive execution can split the key of a hot hub or a giant component. The
+edges are written each round too, so lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -29,27 +32,53 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has a ``node`` column (every node, linked or not); ``links``
     has ``node, hub`` pairs. Node ids must be orderable (e.g. BIGINT).
     """
-    # A hub with a single node links nothing: drop its edges once, up front,
-    # so every round works only on hubs that join two or more nodes.
-    distinct_links = links.select("node", "hub").distinct()
-    shared = distinct_links.groupBy("hub").agg(F.count(F.lit(1)).alias("_nodes")).where("_nodes >= 2")
-    edges = stage(distinct_links.join(shared.select("hub"), "hub", "left_semi"), "components_edges")
-    labels = stage(nodes.select("node").distinct().withColumn("label", F.col("node")), "components_labels")
-    while True:
-        hub_labels = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
-        offers = (edges.join(hub_labels, "hub").groupBy("node").agg(F.min("hub_label").alias("offer")))
-        stepped = (labels.join(offers, "node", "left")
-                   .select("node", F.col("label").alias("_old"),
-                           F.least("label", F.coalesce("offer", "label")).alias("label")))
-        target = stepped.select(F.col("node").alias("_target"), F.col("label").alias("_jump"))
-        updated = (stepped.join(target, stepped["label"] == target["_target"], "left")
-                   .select("node", F.least("label", F.coalesce("_jump", "label")).alias("label"), "_old")
-                   .withColumn("_changed", F.col("label") < F.col("_old"))
-                   .drop("_old"))
-        updated = stage(updated, "components_labels")
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    links = stage(links.select("node", "hub").where("node IS NOT NULL AND hub IS NOT NULL").distinct(),
+                  "components_links")
+    # A hub with a single node links nothing.
+    hubs = stage(links.groupBy("hub").agg(F.min("node").alias("_least"), F.count(F.lit(1)).alias("_nodes"))
+                 .where("_nodes >= 2").drop("_nodes"), "components_hubs")
+    edges = links.join(hubs, "hub").where("node > _least").select("node", F.col("_least").alias("to"))
+    roots = component_roots(edges)
+    labels = stage(nodes.select("node").distinct().join(roots, "node", "left")
+                   .select("node", F.coalesce("root", "node").alias("component")), "components_labels")
+    sizes = stage(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "components_sizes")
+    return labels.join(sizes, "component").select("node", "component", "size")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node that is not the smallest of its component.
+
+    ``edges`` has ``node, to`` pairs in any direction; self-links and nulls
+    are ignored.
+    """
+    edges = stage(edges.where("node <> to").select(F.greatest("node", "to").alias("node"),
+                                                   F.least("node", "to").alias("to")).distinct(),
+                  "components_edges")
+    before = _fingerprint(edges)
+    while before[0]:
+        edges = _small_star(_large_star(edges))
+        after = _fingerprint(edges)
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+        before = after
+    return edges.select("node", F.col("to").alias("root"))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "to")),
+                           F.bit_xor(F.xxhash64("to", "node"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
+    least = stage(both.groupBy("node").agg(F.min("to").alias("_least"))
+                  .select("node", F.least("node", "_least").alias("_least")), "components_least")
+    return stage(both.join(least, "node").where("to > node")
+                 .select(F.col("to").alias("node"), F.col("_least").alias("to")).distinct(), "components_edges")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = stage(edges.groupBy("node").agg(F.min("to").alias("_least")), "components_least")
+    handed = (edges.join(least, "node").where("to > _least")
+              .select(F.col("to").alias("node"), F.col("_least").alias("to")))
+    return stage(handed.unionByName(least.withColumnRenamed("_least", "to")).distinct(), "components_edges")
