@@ -34,6 +34,7 @@ from flowdeck.sources.tables import read_table
 
 CACHE = 1_000_000
 SLICE = 256
+TOGETHER = 1000
 
 
 def byte_letters() -> list[str]:
@@ -67,9 +68,11 @@ class Merger:
         widths = np.frexp(np.maximum(lengths - 1, 7))[1]
         found = [b""] * len(words)
         for width in np.unique(widths):  # words of 8, 16, 32... letters share a table
-            rows = np.flatnonzero(widths == width)
-            for row, ids in zip(rows, self._encode([spelled[row] for row in rows], lengths[rows]), strict=True):
-                found[row] = ids
+            alike = np.flatnonzero(widths == width)
+            for start in range(0, len(alike), TOGETHER):  # small tables stay in the processor's cache
+                rows = alike[start:start + TOGETHER].tolist()
+                for row, ids in zip(rows, self._encode([spelled[row] for row in rows], lengths[rows]), strict=True):
+                    found[row] = ids
         return found
 
     def _rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
