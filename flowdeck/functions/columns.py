@@ -109,6 +109,10 @@ def sum_json_decimal(changes: ColumnOrName, key: str, precision: int = 18, scale
     )
 
 
+# 0001-01-02 and 9999-12-31 at midnight UTC: days that every zone can write with four digits.
+FIRST_DAY_MS, LAST_DAY_MS = -62_135_510_400_000, 253_402_214_400_000
+
+
 def epoch_ms_to_ntz(c: ColumnOrName) -> Column:
     """Epoch milliseconds as the UTC wall-clock time, independent of the session zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -116,8 +120,9 @@ def epoch_ms_to_ntz(c: ColumnOrName) -> Column:
 
 
 def local_day_from_epoch_ms(c: ColumnOrName, tz: str = "+08:00") -> Column:
-    """``yyyy-MM-dd`` of an epoch-millisecond instant in zone ``tz``."""
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), epoch_ms_to_ntz(c))
+    """``yyyy-MM-dd`` of an epoch-millisecond instant in zone ``tz``; null outside the years 1 to 9999."""
+    writable = F.when(_col(c).between(FIRST_DAY_MS, LAST_DAY_MS), _col(c))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), epoch_ms_to_ntz(writable))
     return F.date_format(local, "yyyy-MM-dd")
 
 

@@ -19,7 +19,7 @@ from flowdeck import schemas
 from flowdeck.functions import columns as C
 from flowdeck.operators.graph import connected_components
 from flowdeck.plans import game_reports as G
-from flowdeck.session import work_root
+from flowdeck.session import run_folder
 from flowdeck.sinks.tables import ReportTable
 from flowdeck.sources.tables import read_table
 from flowdeck.sources.user_flow import read_user_flow
@@ -225,14 +225,15 @@ def refresh_ip_geo_job(spark: SparkSession, folder: str, after_day: str = SAMPLE
                        dimension_path: str | None = None, ip_report: ReportTable | None = None) -> DataFrame:
     """Refresh the IP dimension from the action logs of ``folder``.
 
-    The IP report is appended first and read back from its table, as the
-    daily pipeline does; the dimension table starts as a copy of the
-    folder's ``ip_geo`` when it does not exist yet.
+    An ``ip_report`` table is read as it is. Without one, the report of the
+    folder is appended first and read back from its table, as the daily
+    pipeline does. The dimension table starts as a copy of the folder's
+    ``ip_geo`` when it does not exist yet; without a ``dimension_path``, every
+    run starts from a fresh copy.
     """
-    root = work_root(spark)
-    report = ip_report or ReportTable.in_work_root(spark, "daily_account_ips")
-    facts = report.append(_facts(spark, folder))
-    target = dimension_path or f"{root}/dims/ip_geo-{spark.sparkContext.applicationId}"
+    facts = ip_report.read(spark) if ip_report else \
+        ReportTable.in_work_root(spark, "daily_account_ips").append(_facts(spark, folder))
+    target = dimension_path or run_folder(spark, "dims/ip_geo")
     try:
         spark.read.schema(schemas.GEO_DIM).parquet(target).limit(0).collect()
     except AnalysisException:

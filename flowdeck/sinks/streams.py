@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,21 +33,26 @@ def text_batch_writer(root: str):
     return handle
 
 
-def jdbc_batch_writer(url: str, table: str, properties: dict[str, str] | None = None, quote: str = '"'):
+def quoted_identifier(spark: SparkSession, url: str, name: str) -> str:
+    """``name`` in the identifier quotes of the database at ``url``."""
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(name)
+
+
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str] | None = None, quote: str | None = None):
     """``foreachBatch`` handler appending each batch to a JDBC table exactly once.
 
     Rows carry a ``batch_id`` column. Before appending, rows of the same
     batch id left by an earlier, interrupted attempt are deleted (the delete
     runs as the JDBC session's init statement of a one-row count query), so
     a retried batch replaces its partial write instead of duplicating it.
-    The table must already exist with a ``batch_id`` column; ``quote`` is
-    the database's identifier quote (Spark creates case-sensitive names).
+    The table must already exist with a ``batch_id`` column. Its name is
+    quoted as Spark's dialect of the database does, or with ``quote``.
     """
     props = dict(properties or {})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        column = f"{quote}batch_id{quote}"
+        column = f"{quote}batch_id{quote}" if quote else quoted_identifier(spark, url, "batch_id")
         delete = f"DELETE FROM {table} WHERE {column} = {int(batch_id)}"
         probe = f"(SELECT COUNT(*) AS n FROM {table} WHERE {column} = {int(batch_id)}) leftover"
         left = read_jdbc(spark, url, probe, {**props, "sessionInitStatement": delete}).first()[0]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowdeck.session import run_folder, work_root
+from flowdeck.sources.jdbc import read_jdbc
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +38,13 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     """Write ``df`` over JDBC with typed values (nulls stay null).
 
     ``columns`` renames result columns to an existing table's names.
-    Partitions are capped at ``max_connections`` so a large result does not
-    open thousands of connections to the database.
+    Rows are dealt to ``max_connections`` partitions, so the query keeps its
+    own parallelism and a large result does not open thousands of connections.
     """
     out = df
     if columns:
         out = out.select([F.col(c).alias(columns.get(c, c)) for c in df.columns])
-    if out.rdd.getNumPartitions() > max_connections:
-        out = out.coalesce(max_connections)
-    writer = out.write.format("jdbc").option("url", url).option("dbtable", table) \
+    writer = out.repartition(max_connections).write.format("jdbc").option("url", url).option("dbtable", table) \
         .option("batchsize", str(batch_size)).mode(mode)
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
@@ -71,6 +70,13 @@ class ReportTable:
         """The Parquet report table ``name`` under the shared work root."""
         return cls(path=f"{work_root(spark)}/reports/{name}")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows of the table, whichever run appended them."""
+        if self.jdbc_url is not None:
+            found = read_jdbc(spark, self.jdbc_url, self.jdbc_table, self.properties)
+            return found.withColumnsRenamed({own: name for name, own in (self.columns or {}).items()})
+        return spark.read.parquet(self.path).drop("run_id")
+
     def append(self, df: DataFrame) -> DataFrame:
         """Append ``df``; return the appended rows as a DataFrame.
 

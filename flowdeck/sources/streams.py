@@ -95,10 +95,14 @@ def landing_stream(spark: SparkSession, folder: str, schema: StructType = schema
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed table ``<folder>/<name>.parquet`` read as a stream of its files."""
+    """The landed table ``<folder>/<name>.parquet``, a file or a folder of part files, as a stream.
+
+    A streaming read takes folders only. The pattern in the path's last
+    letter matches the table itself, whichever of the two it is.
+    """
     if schema is None:
         schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return landing_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
+    return landing_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schema, None, max_files_per_trigger)
 
 
 def user_flow_json_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
