@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowdeck.llm.text import SPACE, bind, window_hashes, words
+from flowdeck.llm.text import bind, window_hashes, words
 from flowdeck.sinks.tables import stage
 from flowdeck.sources.tables import read_table
 

@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowdeck.llm.text import SPACE, words
+from flowdeck.llm.text import words
 from flowdeck.sinks.tables import stage
 from flowdeck.sources.tables import read_table
 
