@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -113,15 +114,37 @@ def user_flow_json_stream(spark: SparkSession, landing_dir: str, max_files_per_t
     return reader.json(landing_dir).withColumn("file_name", F.col("_metadata.file_name"))
 
 
-def seeded_start(messages: DataFrame, seeds: DataFrame, topic: str) -> DataFrame:
-    """Messages at or after the saved until-offset of their partition.
+def partition_starts(present: DataFrame, seeds: DataFrame, topic: str) -> DataFrame:
+    """``topic, partition, start``: where a first run begins to read each partition of ``topic``.
 
-    For a replayed landing this is what ``startingOffsets`` does for Kafka:
-    only partitions with a seed of ``topic`` are read, each from its saved
-    ``untilOffset`` on. ``seeds`` holds one row per topic partition, so the
-    broadcast is bounded by the partition count.
+    A partition with a row in ``seeds`` starts at its saved ``untilOffset``,
+    any other behind the newest of the messages already ``present``.
     """
-    start = seeds.where(F.col("topic") == topic).select(
-        "topic", "partition", F.col("untilOffset").alias("_start"))
-    return (messages.join(F.broadcast(start), ["topic", "partition"])
-            .where(F.col("offset") >= F.col("_start")).drop("_start"))
+    ends = (present.where(F.col("topic") == topic).groupBy("topic", "partition")
+            .agg((F.max("offset") + 1).alias("_end")))
+    saved = (seeds.where(F.col("topic") == topic).groupBy("topic", "partition")
+             .agg(F.max("untilOffset").alias("_saved")))
+    return ends.join(saved, ["topic", "partition"], "full") \
+        .select("topic", "partition", F.coalesce("_saved", "_end").alias("start"))
+
+
+def saved_starts(present: DataFrame, seeds: DataFrame, topic: str, checkpoint: str) -> DataFrame:
+    """:func:`partition_starts` of a query's first run, kept beside its checkpoint for every later run."""
+    path = f"{checkpoint.rstrip('/')}.starts"
+    spark = seeds.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        partition_starts(present, seeds, topic).coalesce(1).write.mode("append").parquet(path)
+        return spark.read.parquet(path)
+
+
+def from_starts(messages: DataFrame, starts: DataFrame, topic: str) -> DataFrame:
+    """Messages of ``topic`` from the start of their partition on.
+
+    For a replayed landing this is what ``startingOffsets`` does for Kafka.
+    Partitions without a start appeared later and are read whole. ``starts``
+    holds one row per partition, which bounds the broadcast.
+    """
+    return (messages.where(F.col("topic") == topic).join(F.broadcast(starts), ["topic", "partition"], "left")
+            .where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start"))

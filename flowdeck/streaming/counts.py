@@ -17,7 +17,7 @@ from flowdeck.plans.messages import (DEVICE_LINES_SQL, DEVICE_READINGS_FROM_LINE
                                       json_keys)
 from flowdeck.session import run_folder
 from flowdeck.sinks.streams import text_batch_writer
-from flowdeck.sources.streams import agent_stream, seeded_start, table_stream
+from flowdeck.sources.streams import agent_stream, from_starts, saved_starts, table_stream
 from flowdeck.sources.tables import read_table
 from flowdeck.streaming.runner import per_batch, run_to_end, with_batch
 from flowdeck.streaming.tables import BatchTable
@@ -113,16 +113,26 @@ def start_log_passthrough(stream: DataFrame, table: BatchTable, checkpoint: str,
     return count_per_batch(stream, batch_log_lines, table, checkpoint, interval, preview=preview)
 
 
-def _replay(spark: SparkSession, name: str, stream: DataFrame, count) -> DataFrame:
+def _replay(spark: SparkSession, name: str, stream: DataFrame, count, interval: str | None = None,
+            preview: int = 0) -> DataFrame:
+    """Run ``count`` over all of ``stream``, on its batch interval if it has one, then stop."""
     base = run_folder(spark, f"streams/{name}")
     table = BatchTable(f"{base}/result")
-    count_per_batch(stream, count, table, f"{base}/checkpoint", available_now=True).awaitTermination()
+    query = count_per_batch(stream, count, table, f"{base}/checkpoint", interval, interval is None, preview)
+    try:
+        if interval:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
     return table.read(spark)
 
 
 def stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per micro-batch of the word topic's landing."""
-    return _replay(spark, "stream_word_count", table_stream(spark, folder, "word_messages"), batch_word_count)
+    return _replay(spark, "stream_word_count", table_stream(spark, folder, "word_messages"), batch_word_count,
+                   WORD_INTERVAL)
 
 
 def stream_key_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,11 +171,8 @@ def stream_json_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_log_passthrough_job(spark: SparkSession, folder: str) -> DataFrame:
     """Access-log messages passed through as text, with each batch previewed."""
-    base = run_folder(spark, "streams/stream_log_passthrough")
-    table = BatchTable(f"{base}/result")
-    count_per_batch(table_stream(spark, folder, "access_messages"), batch_log_lines, table,
-                    f"{base}/checkpoint", available_now=True, preview=10).awaitTermination()
-    return table.read(spark).select("key", "value")
+    return _replay(spark, "stream_log_passthrough", table_stream(spark, folder, "access_messages"), batch_log_lines,
+                   LOG_INTERVAL, preview=10).select("key", "value")
 
 
 def landing_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,19 +211,21 @@ def stream_device_daily_count_job(spark: SparkSession, folder: str) -> DataFrame
 # ---- resuming from saved offsets -------------------------------------------------------
 
 
-def resume_word_count(stream: DataFrame, seeds: DataFrame, topic: str, counts: BatchTable, ranges: BatchTable,
-                      checkpoint: str, interval: str | None = RECORD_INTERVAL, available_now: bool = False):
+def resume_word_count(stream: DataFrame, present: DataFrame, seeds: DataFrame, topic: str, counts: BatchTable,
+                      ranges: BatchTable, checkpoint: str, interval: str | None = RECORD_INTERVAL,
+                      available_now: bool = False):
     """Count words per batch starting at saved offsets; audit each batch's ranges.
 
     On a first run the seed rows of ``topic`` decide where each partition
-    starts (unseeded partitions contribute nothing that is already there);
-    after that the checkpoint resumes exactly after the last completed
-    batch, so nothing is repeated or skipped.
+    starts; an unseeded one starts behind the messages already ``present``.
+    These starts are saved, and after that the checkpoint resumes exactly
+    after the last completed batch, so nothing is repeated or skipped.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts.write(batch_word_count(batch), batch_id)
         ranges.write(batch_offset_ranges(batch), batch_id)
-    return per_batch(seeded_start(stream, seeds, topic), with_batch(handle), checkpoint, interval, available_now)
+    starts = saved_starts(present, seeds, topic, checkpoint)
+    return per_batch(from_starts(stream, starts, topic), with_batch(handle), checkpoint, interval, available_now)
 
 
 # Topic of the saved word-stream offsets.
@@ -227,7 +236,8 @@ def stream_resume_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the word-topic count from the folder's saved offsets."""
     base = run_folder(spark, "streams/stream_resume_word_count")
     counts = BatchTable(f"{base}/result")
-    resume_word_count(table_stream(spark, folder, "word_messages"), read_table(spark, folder, "saved_offsets"),
+    resume_word_count(table_stream(spark, folder, "word_messages"), read_table(spark, folder, "word_messages"),
+                      read_table(spark, folder, "saved_offsets"),
                       WORD_TOPIC, counts, BatchTable(f"{base}/ranges"), f"{base}/checkpoint",
                       available_now=True).awaitTermination()
     return counts.read(spark)

@@ -10,7 +10,6 @@ latest row per key. For large state, run with the RocksDB state store
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,20 +190,20 @@ def _local_day(window_start: F.Column) -> F.Column:
     return C.local_day_from_epoch_ms(F.unix_millis(window_start), LOCAL_ZONE)
 
 
-def device_windowed_counts(messages: DataFrame, table: BatchTable, checkpoint: str, lateness: str = "2 days",
+def device_windowed_counts(messages: DataFrame, log: UpdateLog, checkpoint: str, lateness: str = "2 days",
                            interval: str | None = "2 seconds", available_now: bool = False):
-    """Readings per device in local-day event-time windows, final once the watermark passes.
+    """Readings per device in local-day event-time windows, kept up to date until the watermark passes.
 
-    Readings older than the watermark (latest reading time minus
-    ``lateness``) are dropped; each (day, device) is written once, when final,
-    so the state per window is released as the watermark moves on.
+    A day is closed once the watermark (latest reading time minus
+    ``lateness``) passes its end: its state is released, and readings that
+    arrive for it later are dropped. Open days are counted as they stand.
     """
     readings = device_readings(messages).withColumn("event_time", F.timestamp_millis("reading_ms"))
     counts = (readings.withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 day", "1 day", LOCAL_DAY_START).alias("w"), "device")
               .agg(F.count(F.lit(1)).alias("readings")))
     out = counts.select(_local_day(F.col("w.start")).alias("day"), "device", "readings")
-    return _run(out, _to_table(table), checkpoint, "append", interval, available_now)
+    return _run(out, _to_log(log), checkpoint, "update", interval, available_now)
 
 
 def _to_table(table: BatchTable):
@@ -214,12 +213,12 @@ def _to_table(table: BatchTable):
 
 
 def stream_device_windowed_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Final per-day device reading counts of the device topic's landing (two-day watermark)."""
+    """Device readings per local day of the device topic's landing (two-day watermark)."""
     base = run_folder(spark, "streams/stream_device_windowed_counts")
-    table = BatchTable(f"{base}/result")
-    device_windowed_counts(table_stream(spark, folder, "device_messages"), table, f"{base}/checkpoint",
+    log = UpdateLog(f"{base}/result", ["day", "device"])
+    device_windowed_counts(table_stream(spark, folder, "device_messages"), log, f"{base}/checkpoint",
                            available_now=True).awaitTermination()
-    return table.read(spark).select("day", "device", "readings")
+    return log.current(spark).select("day", "device", "readings")
 
 
 def local_event_time(date_text: F.Column, zone_hours: int = 8) -> F.Column:
@@ -274,19 +273,10 @@ def offset_record_stream(messages: DataFrame, counts: BatchTable, records: Batch
         spark = batch.sparkSession
         counts.write(batch_word_count(batch), batch_id)
         ranges = batch_offset_ranges(batch).select("topic", "partition", "from_offset", "until_offset")
-        previous = None
-        try:
-            before = records.read(spark).where(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            before = None
-        if before is not None:
-            last = before.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                previous = before.where(F.col("batch_id") == last).select(
-                    "topic", "partition", "from_offset", "until_offset")
+        previous = records.read_batch(spark, batch_id - 1) if batch_id else None
         merged = ranges
         if previous is not None:
-            carried = previous.join(ranges.select("topic", "partition"), ["topic", "partition"], "left_anti")
+            carried = previous.select(ranges.columns).join(ranges.select("topic", "partition"), ["topic", "partition"], "left_anti")
             merged = (ranges.alias("r").join(previous.alias("p"), ["topic", "partition"], "left")
                       .select("topic", "partition", F.col("r.from_offset"),
                               F.greatest("r.until_offset", F.coalesce("p.until_offset", "r.until_offset"))

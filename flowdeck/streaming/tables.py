@@ -31,6 +31,10 @@ class BatchTable:
         rest = [c for c in df.columns if c != "batch_id"]
         return df.select(F.col("batch_id").cast("bigint"), *rest)
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, without looking at the others."""
+        return spark.read.parquet(f"{self.path}/batch_id={int(batch_id)}")
+
     def batches(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).select("batch_id").distinct()
 

@@ -20,7 +20,7 @@ from flowdeck import schemas
 from flowdeck.plans import game_metrics as M
 from flowdeck.plans import game_reports as G
 from flowdeck.plans import weblog as W
-from flowdeck.sources.streams import landing_stream, seeded_start
+from flowdeck.sources.streams import from_starts, landing_stream, partition_starts
 from flowdeck.streaming import counts as SC
 from flowdeck.streaming import stateful as ST
 from flowdeck.streaming.tables import BatchTable, UpdateLog
@@ -147,8 +147,15 @@ def test_resume_from_seeds(spark, word_landing, tmp_path):
     seeds = spark.createDataFrame([("word_lines", 0, 0, 57), ("word_lines", 1, 1000, 1012), ("devices", 2, 0, 15)],
                                   schemas.SAVED_OFFSET)
     counts = BatchTable(str(tmp_path / "c"))
-    SC.resume_word_count(message_stream(spark, folder), seeds, "word_lines", counts, BatchTable(str(tmp_path / "r")),
-                         str(tmp_path / "ck"), available_now=True).awaitTermination()
+    folder = str(tmp_path / "land")
+    write_landing(folder, parts)
+    present = spark.read.schema(schemas.MESSAGE).parquet(folder)
+
+    def run():
+        SC.resume_word_count(message_stream(spark, folder), present, seeds, "word_lines", counts,
+                             BatchTable(str(tmp_path / "r")), str(tmp_path / "ck"), available_now=True).awaitTermination()
+
+    run()
     total = Counter()
     for r in counts.read(spark).collect():
         total[r.word] += r["count"]
@@ -160,11 +167,19 @@ def test_resume_from_seeds(spark, word_landing, tmp_path):
                 want.update(v.decode("utf-8").split(" "))
     assert total == want
 
+    # Made-up messages that arrive after the first run, in an unseeded and in a new partition.
+    first = counts.read(spark).agg(F.max("batch_id")).first()[0]
+    later = [(None, b"late one", "word_lines", 2, 10 ** 9, None), (None, b"late two", "word_lines", 77, 0, None)]
+    spark.createDataFrame(later, schemas.MESSAGE).write.mode("append").parquet(folder)
+    run()
+    new = counts.read(spark).where(F.col("batch_id") > first).groupBy("word").agg(F.sum("count")).collect()
+    assert {tuple(row) for row in new} == {("late", 2), ("one", 1), ("two", 1)}
+
 
 def test_seeded_start_ignores_other_topics(spark):
     msgs = spark.createDataFrame([("t", 0, 1), ("t", 0, 5), ("t", 1, 3)], "topic string, partition int, offset bigint")
     seeds = spark.createDataFrame([("t", 0, 0, 5), ("u", 1, 0, 0)], schemas.SAVED_OFFSET)
-    assert [(r.partition, r.offset) for r in seeded_start(msgs, seeds, "t").collect()] == [(0, 5)]
+    assert [(r.partition, r.offset) for r in from_starts(msgs, partition_starts(msgs, seeds, "t"), "t").collect()] == [(0, 5)]
 
 
 def test_device_day_in_local_zone(spark):
@@ -266,22 +281,23 @@ def test_stream_access_counts_per_minute(spark, sf001, tmp_path):
 def test_device_windows_final_counts(spark, sf001, tmp_path):
     folder = str(tmp_path / "land")
     write_landing(folder, split_table(os.path.join(sf001, "device_messages.parquet"), ["true"]))
-    table = BatchTable(str(tmp_path / "t"))
-    ST.device_windowed_counts(message_stream(spark, folder), table, str(tmp_path / "ck"),
-                              available_now=True).awaitTermination()
+    log = UpdateLog(str(tmp_path / "t"), ["day", "device"])
+
+    def run():
+        ST.device_windowed_counts(message_stream(spark, folder), log, str(tmp_path / "ck"),
+                                  available_now=True).awaitTermination()
+        return as_bag(tuple(r) for r in log.current(spark).select("day", "device", "readings").collect())
+
     from flowdeck.plans.messages import device_readings
     from flowdeck.sources.tables import read_table
     readings = device_readings(read_table(spark, sf001, "device_messages"))
-    max_ms = readings.agg(F.max("reading_ms")).first()[0]
-    watermark_ms = max_ms - 2 * 86400 * 1000
-    # a local day window [start, start + 1 day) is final once its end is at or before the watermark
-    day_end_ms = (F.unix_millis(F.to_timestamp(F.concat(F.col("day"), F.lit(" 00:00:00")))) - 8 * 3600 * 1000
-                  + 86400 * 1000)
-    want = (readings.groupBy("day", "device").agg(F.count(F.lit(1)).alias("readings"))
-            .where(day_end_ms <= watermark_ms))
-    got = table.read(spark).select("day", "device", "readings")
-    assert got.count() > 0
-    assert as_bag(tuple(r) for r in got.collect()) == as_bag(tuple(r) for r in want.collect())
+    want = as_bag(tuple(r) for r in readings.groupBy("day", "device").agg(F.count(F.lit(1))).collect())
+    assert run() == want
+    # A made-up reading of 2020 comes long after its day was closed.
+    late = b'{"message": "ts\\u00021577880000000\\u0001sn\\u0002SN1"}'
+    spark.createDataFrame([(None, late, "devices", 0, 10 ** 9, None)], schemas.MESSAGE) \
+        .write.mode("append").parquet(folder)
+    assert run() == want
 
 
 def test_interval_trigger_runs_batches(spark, word_landing, tmp_path):
