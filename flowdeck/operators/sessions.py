@@ -81,17 +81,14 @@ def session_summary(df: DataFrame, key: str, ts: str, gap_minutes: int = 30,
     each point's row count is added once (at position 0 of its values),
     distinct values are counted by Spark's partial distinct aggregation.
     """
-    # One shuffle, by (key, hour): the collapse of identical (key, second,
-    # values) tuples, the per-second value sets and the per-hour window all
-    # group by supersets of (key, hour), so none of them shuffles again. A
-    # partition holds what one key does in one hour.
+    # Identical (key, second, values) rows collapse in every map task, so a hot
+    # key's volume is gone before its hours are dealt. Per-second value sets and
+    # the per-hour window then share one partitioning by (key, hour).
     flags = [F.col(c).isNotNull().alias(f"_nn_{c}") for c in any_not_null]
-    bucketed = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-                .select(key, ts, F.date_trunc("hour", F.col(ts)).alias("_bucket"),
-                        *[F.col(c).cast("string").alias(c) for c in distinct], *flags)
-                .repartition(key, "_bucket"))
-    tuples = (bucketed.groupBy(key, "_bucket", ts, *distinct, *[f"_nn_{c}" for c in any_not_null])
-              .agg(F.count(F.lit(1)).alias("_n")))
+    tuples = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+              .select(key, ts, *[F.col(c).cast("string").alias(c) for c in distinct], *flags)
+              .groupBy(key, ts, *distinct, *[f"_nn_{c}" for c in any_not_null]).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_bucket", F.date_trunc("hour", F.col(ts))).repartition(key, "_bucket"))
     aggs = [F.sum("_n").alias("_rows")]
     aggs += [F.collect_set(c).alias(f"_set_{c}") for c in distinct]
     aggs += [F.max(f"_nn_{c}").alias(f"_any_{c}") for c in any_not_null]

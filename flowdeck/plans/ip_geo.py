@@ -104,14 +104,17 @@ GROUP BY 1, 2
 
 
 def recharge_by_country(flow: DataFrame, geo_dim: DataFrame) -> DataFrame:
-    """Per (month, country of the order's login IP): recharge orders and amount."""
+    """Per (month, country of the order's login IP): recharge orders and amount.
+
+    Orders are summed per IP before the join, so a busy IP joins as one row a month.
+    """
     orders = (flow.where(F.col("Op") == "SettleOrder")
               .select(F.substring(C.day_of("Date"), 1, 7).alias("month"),
                       C.sum_json_decimal("Data", "Amount").alias("amount"),
-                      F.col("UserData.LastVisitIp").alias("ip")))
-    return (orders.join(ip_country(geo_dim), "ip", "left")
-            .groupBy("month", "country")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
+                      F.col("UserData.LastVisitIp").alias("ip"))
+              .groupBy("month", "ip").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
+    return (orders.join(ip_country(geo_dim), "ip", "left").groupBy("month", "country")
+            .agg(F.sum("orders").alias("orders"), F.sum("amount").cast("decimal(28,2)").alias("amount")))
 
 
 RECHARGE_BY_COUNTRY_SQL = f"""

@@ -89,20 +89,19 @@ def ingest_user_flow_job(spark: SparkSession, folder: str, table_path: str | Non
 def user_flow_quality_report(flow: DataFrame) -> DataFrame:
     """Per delivered file: unreadable, repeated, account-less, millisecond and late rows.
 
-    Repeats are counted exactly by grouping identical rows (all columns,
-    nulls equal); partial aggregation collapses them before the shuffle.
+    Repeats are counted by grouping SHA-256 digests of whole rows (nulls
+    equal), so neither texts nor change arrays are shuffled.
     """
-    cols = flow.columns
-    copies = flow.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    file_month = F.regexp_extract("file_name", r"_([^_]*)\.json$", 1)
     readable = F.col("Date").isNotNull()
+    file_month = F.regexp_extract("file_name", r"_([^_]*)\.json$", 1)
+    marks = {"unreadable": ~readable, "no_account": readable & F.col("UserData.Uid").isNull(),
+             "millis_time": F.col("Time") > MILLIS_THRESHOLD, "late": readable & (C.month_of("Date") != file_month)}
+    digest = F.sha2(F.to_json(F.struct(*flow.columns), {"ignoreNullFields": "false"}), 256)
+    copies = (flow.select("file_name", digest.alias("_digest"), *[mark.alias(name) for name, mark in marks.items()])
+              .groupBy("file_name", "_digest", *marks).agg(F.count(F.lit(1)).alias("_copies")))
     per_file = copies.groupBy("file_name").agg(
-        F.sum("_copies").alias("rows"),
-        F.sum(F.when(~readable, F.col("_copies")).otherwise(0)).alias("unreadable"),
-        F.sum(F.col("_copies") - 1).alias("repeated"),
-        F.sum(F.when(readable & F.col("UserData.Uid").isNull(), F.col("_copies")).otherwise(0)).alias("no_account"),
-        F.sum(F.when(F.col("Time") > MILLIS_THRESHOLD, F.col("_copies")).otherwise(0)).alias("millis_time"),
-        F.sum(F.when(readable & (C.month_of("Date") != file_month), F.col("_copies")).otherwise(0)).alias("late"))
+        F.sum("_copies").alias("rows"), F.sum(F.col("_copies") - 1).alias("repeated"),
+        *[F.sum(F.when(F.col(name), F.col("_copies")).otherwise(0)).alias(name) for name in marks])
     return per_file.select("file_name", *[F.col(c).cast("bigint").alias(c) for c in
                                          ["rows", "unreadable", "repeated", "no_account", "millis_time", "late"]])
 
