@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["user_flow", "ip_geo", "geo_answers", "text_lines", "order_lines", "age_lines",
+TABLES = ["user_flow", "login_flow", "ip_geo", "geo_answers", "text_lines", "order_lines", "age_lines",
           "word_messages", "user_messages", "device_messages", "json_messages",
           "access_messages", "saved_offsets"]
 
