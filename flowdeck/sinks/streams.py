@@ -38,25 +38,34 @@ def quoted_identifier(spark: SparkSession, url: str, name: str) -> str:
     return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(name)
 
 
-def jdbc_batch_writer(url: str, table: str, properties: dict[str, str] | None = None, quote: str | None = None):
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str] | None = None, quote: str | None = None,
+                      query: str | None = None):
     """``foreachBatch`` handler appending each batch to a JDBC table exactly once.
 
-    Rows carry a ``batch_id`` column. Before appending, rows of the same
-    batch id left by an earlier, interrupted attempt are deleted (the delete
-    runs as the JDBC session's init statement of a one-row count query), so
-    a retried batch replaces its partial write instead of duplicating it.
-    The table must already exist with a ``batch_id`` column. Its name is
-    quoted as Spark's dialect of the database does, or with ``quote``.
+    Rows carry the columns ``query_id`` and ``batch_id``. Before appending,
+    rows of the same query and batch left by an earlier, interrupted attempt
+    are deleted (the delete runs as the JDBC session's init statement of a
+    one-row count query), so a retried batch replaces its partial write
+    instead of duplicating it. Other streams, and runs on another checkpoint,
+    keep their rows: unless ``query`` names the stream, its id is the one that
+    Spark saves in the checkpoint. The table must already exist with both
+    columns. Their names are quoted as Spark's dialect of the database does,
+    or with ``quote``.
     """
     props = dict(properties or {})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        column = f"{quote}batch_id{quote}" if quote else quoted_identifier(spark, url, "batch_id")
-        delete = f"DELETE FROM {table} WHERE {column} = {int(batch_id)}"
-        probe = f"(SELECT COUNT(*) AS n FROM {table} WHERE {column} = {int(batch_id)}) leftover"
-        left = read_jdbc(spark, url, probe, {**props, "sessionInitStatement": delete}).first()[0]
+        name = query or spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not name:
+            raise ValueError("outside a running stream, name the query whose rows these are")
+        by_query, by_batch = (f"{quote}{column}{quote}" if quote else quoted_identifier(spark, url, column)
+                              for column in ("query_id", "batch_id"))
+        own = "{} = '{}' AND {} = {}".format(by_query, name.replace("'", "''"), by_batch, int(batch_id))
+        probe = f"(SELECT COUNT(*) AS n FROM {table} WHERE {own}) leftover"
+        left = read_jdbc(spark, url, probe, {**props, "sessionInitStatement": f"DELETE FROM {table} WHERE {own}"}).first()[0]
         if left:
             raise RuntimeError(f"rows of batch {batch_id} remain in {table} after the delete")
-        write_jdbc(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), url, table, props)
+        write_jdbc(batch.withColumns({"query_id": F.lit(name), "batch_id": F.lit(int(batch_id)).cast("bigint")}),
+                   url, table, props)
     return handle

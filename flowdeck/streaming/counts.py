@@ -16,7 +16,7 @@ from flowdeck.functions import columns as C
 from flowdeck.plans.messages import (DEVICE_LINES_SQL, DEVICE_READINGS_FROM_LINES_SQL, device_readings,
                                       json_keys)
 from flowdeck.session import run_folder
-from flowdeck.sinks.streams import text_batch_writer
+from flowdeck.sinks.streams import jdbc_batch_writer, text_batch_writer
 from flowdeck.sources.streams import agent_stream, from_starts, saved_starts, table_stream
 from flowdeck.sources.tables import read_table
 from flowdeck.streaming.runner import per_batch, run_to_end, with_batch
@@ -102,6 +102,18 @@ def count_per_batch(stream: DataFrame, count, table: BatchTable, checkpoint: str
     return per_batch(stream, with_batch(handle), checkpoint, interval, available_now)
 
 
+def count_to_database(stream: DataFrame, count, url: str, table: str, checkpoint: str,
+                      properties: dict[str, str] | None = None, interval: str | None = None,
+                      available_now: bool = False):
+    """Start appending ``count(batch)`` of every micro-batch to a JDBC table, each batch once.
+
+    The table must exist, with the columns of the counts, ``query_id`` and ``batch_id``.
+    """
+    write = jdbc_batch_writer(url, table, properties)
+    return per_batch(stream, with_batch(lambda batch, batch_id: write(count(batch), batch_id)), checkpoint, interval,
+                     available_now)
+
+
 def start_stream_word_count(stream: DataFrame, table: BatchTable, checkpoint: str, interval: str = WORD_INTERVAL):
     """Word counts of each micro-batch of a topic, every ``interval`` (2 seconds), stored per batch."""
     return count_per_batch(stream, batch_word_count, table, checkpoint, interval)

@@ -189,20 +189,48 @@ def test_jdbc_renamed_columns(spark):
     assert tuple(back.first()) == ("2024-03-01", "s100", 3)
 
 
-def test_jdbc_batch_writer_replaces_retried_batch(spark):
+def batch_database(spark, name, columns):
+    """An empty table ``COUNTS`` with ``columns`` and those that tell query and batch, as a deployment would make it."""
+    url = f"jdbc:derby:memory:{name};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    write_jdbc(spark.createDataFrame([], f"{columns}, query_id string, batch_id bigint"), url, "COUNTS",
+               {**props, "createTableColumnTypes": "query_id VARCHAR(64)"})
+    return url, props
+
+
+def test_jdbc_batch_writer_replaces_only_its_own_batch(spark):
     from flowdeck.sinks.streams import jdbc_batch_writer
 
-    url = "jdbc:derby:memory:flowdeck_stream;create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url, props = batch_database(spark, "flowdeck_stream", "occupation string, num bigint")
     first = spark.createDataFrame([("chef", 2), ("clerk", 1)], "occupation string, num bigint")
-    # create the table with its batch id column, as a deployment would
-    write_jdbc(first.withColumn("batch_id", first["num"] * 0).limit(0), url, "ZHIYE", props)
-    handle = jdbc_batch_writer(url, "ZHIYE", props)
+    handle = jdbc_batch_writer(url, "COUNTS", props, query="it's one")
     handle(first.limit(1), 0)
     handle(first, 0)
     handle(spark.createDataFrame([("chef", 5)], "occupation string, num bigint"), 1)
-    back = sorted(tuple(r) for r in read_jdbc(spark, url, "ZHIYE", props, push_down_predicate=False).collect())
-    assert back == [("chef", 2, 0), ("chef", 5, 1), ("clerk", 1, 0)]
+    jdbc_batch_writer(url, "COUNTS", props, query="other")(first.limit(1), 0)
+    back = sorted(tuple(r) for r in read_jdbc(spark, url, "COUNTS", props, push_down_predicate=False).collect())
+    assert back == [("chef", 2, "it's one", 0), ("chef", 2, "other", 0), ("chef", 5, "it's one", 1),
+                    ("clerk", 1, "it's one", 0)]
+    with pytest.raises(ValueError, match="name the query"):
+        jdbc_batch_writer(url, "COUNTS", props)(first, 0)
+
+
+def test_occupation_counts_reach_a_database(spark, sf0001, tmp_path):
+    from flowdeck.sources.streams import table_stream
+    from flowdeck.sources.tables import read_table
+    from flowdeck.streaming.counts import batch_occupation_counts_with_offsets, count_to_database
+
+    expected = batch_occupation_counts_with_offsets(read_table(spark, sf0001, "user_messages"))
+    url, props = batch_database(spark, "flowdeck_counts", ", ".join(f"{c} {t}" for c, t in expected.dtypes))
+    # Two checkpoints are two queries: both have a batch 0, and both keep their rows.
+    for checkpoint in ("one", "two", "two"):
+        count_to_database(table_stream(spark, sf0001, "user_messages"), batch_occupation_counts_with_offsets, url,
+                          "COUNTS", str(tmp_path / checkpoint), props, available_now=True).awaitTermination()
+    back = read_jdbc(spark, url, "COUNTS", props, push_down_predicate=False)
+    rows = sorted(tuple(row) for row in back.collect())
+    queries = {row[-2] for row in rows}
+    assert len(queries) == 2
+    assert rows == sorted((*row, query, 0) for row in expected.collect() for query in queries)
 
 
 def test_envelope_field(spark):
