@@ -50,7 +50,7 @@ def test_repeated_lines(docs, no_docs, texts):
     for i, text in sorted(texts.items()):
         for at, line in enumerate((text or "").split("\n")):
             if WORD.search(line):
-                own = runs([word for word in line.split(" ") if word])
+                own = runs(WORD.findall(line))
                 if line in seen or any(alike(own, other) for other in earlier):
                     expected.add((i, at))
                 seen.add(line)
@@ -62,6 +62,14 @@ def test_repeated_lines(docs, no_docs, texts):
     assert remove_repeated_lines(no_docs).count() == 0
 
 
+def test_lines_match_whatever_parts_their_words(spark):
+    words = [f"w{k}" for k in range(30)]
+    rows = [(1, " ".join(words)), (2, "\t".join([*words[:-1], "other"])), (3, "a short line\r\nits end"),
+            (4, "a short line\nits\x0b\fend"), (5, "w0\tw1")]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.line_no, row.match.doc_id) for row in found} == {(2, 0, 1), (4, 0, 3), (4, 1, 3)}
+
+
 def test_quality_counts(docs, no_docs, texts):
     for row in judge_quality(docs).collect():
         text = texts[row.doc_id] or ""
