@@ -10,7 +10,9 @@ canonical link, or when they differ only in scheme, leading ``www.`` or
 ``m.``, query, fragment, closing slash or ``.html``. Connected components over
 those links form the classes of aliases. A class with a blocked address
 blocks all its addresses that no rule fits, unless a rule explicitly allows
-one of the class. Rules always stand for the addresses that they fit.
+one of the class. The targets of redirects and canonical links count as
+addresses of the class even if they are no pages of the table. Rules always
+stand for the addresses that they fit.
 
 Defined results: a null url, or one without ``://``, has an empty host and
 path, fits no rule and has no aliases, so it is allowed. Repeated rows get
@@ -67,27 +69,48 @@ def fitting_rule(rules: Sequence[Rule]) -> Column:
     return found
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` segments resolved."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), F.array().cast("array<string>"), lambda before, part: (
+        F.when(part == ".", before).when(part == "..", F.slice(before, F.lit(1), F.greatest(F.size(before) - 1, F.lit(0))))
+        .otherwise(F.concat(before, F.array(part)))))
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
 def address_key(url: Column) -> Column:
     """One spelling for the addresses that differ only in ways that servers ignore; null without a host."""
     host = F.regexp_replace(host_of(url), r"^(?:www|m)\.(?=[^.]+\.)", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(path_of(url), r"(?:/|\.html?)+$", "")))
+    return F.when(host != "", F.concat(host, F.regexp_replace(without_dots(path_of(url)), r"(?:/|\.html?)+$", "")))
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """The full address that ``target`` names on a page at ``base``."""
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(base), r"(?s)^(.*/)", 1)
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.rlike("^(?:[?#]|$)"), F.concat(site, path_of(base), target))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target)))
 
 
 def linked_addresses(pages: DataFrame) -> DataFrame:
-    """``node, to`` address keys: each page and what it redirects to or declares canonical."""
-    tags = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0))
+    """``node, to, host, path``: each page's key, and key, host and path of what it redirects to or declares canonical."""
+    tags = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?is)<(?:link|meta|base)\b[^>]*>"), F.lit(0))
+    bases = F.filter(tags, lambda tag: tag.rlike(r"(?is)^<base\b.*\bhref\s*="))
     canonical = F.filter(tags, lambda tag: tag.rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"))
     refresh = F.filter(tags, lambda tag: tag.rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"))
     targets = F.concat(
         F.transform(canonical, lambda tag: F.regexp_extract(tag, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
         F.transform(refresh, lambda tag: F.regexp_extract(tag, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
-    scheme = F.regexp_extract("url", r"(?s)^(.*?)://", 1)
-    found = pages.where("url IS NOT NULL").select("url", scheme.alias("_scheme"), F.explode_outer(targets).alias("_to"))
-    absolute = (F.when(F.col("_to").contains("://"), F.col("_to"))
-                .when(F.col("_to").startswith("//"), F.concat("_scheme", F.lit(":"), "_to"))
-                .when(F.col("_to").startswith("/"), F.concat("_scheme", F.lit("://"), host_of(F.col("url")), "_to")))
-    return (found.where("_to <> ''")
-            .select(address_key(F.col("url")).alias("node"), address_key(absolute).alias("to")).where("node <> to"))
+    base = F.regexp_extract(F.coalesce(F.get(bases, F.lit(0)), F.lit("")), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    found = (pages.where("url IS NOT NULL").select("url", base.alias("_base"), F.explode_outer(targets).alias("_to"))
+             .where("_to <> ''").withColumn("_base", resolved(F.col("_base"), F.col("url")))
+             .withColumn("_to", resolved(F.col("_to"), F.col("_base"))))
+    return found.select(address_key(F.col("url")).alias("node"), address_key(F.col("_to")).alias("to"),
+                        host_of(F.col("_to")).alias("host"), without_dots(path_of(F.col("_to"))).alias("path")) \
+        .where("node IS NOT NULL AND to IS NOT NULL")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -96,8 +119,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
               .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")),
                             "_key": address_key(F.col("url"))})
               .withColumn("_fit", fitting_rule(rules)))
-    roots = stage(component_roots(linked_addresses(pages)), "alias_roots")
-    decided = (judged.where("_fit IS NOT NULL AND _key IS NOT NULL").groupBy("_key")
+    links = stage(linked_addresses(pages), "alias_links")
+    roots = stage(component_roots(links.select("node", "to")), "alias_roots")
+    targets = links.select(F.col("to").alias("_key"), fitting_rule(rules).alias("_fit"))
+    decided = (judged.select("_key", "_fit").unionByName(targets)
+               .where("_fit IS NOT NULL AND _key IS NOT NULL").groupBy("_key")
                .agg(F.bool_or(F.col("_fit.verdict") == "block").alias("_blocked"),
                     F.bool_or(F.col("_fit.verdict") == "allow").alias("_allowed")))
     classes = (decided.join(roots, decided["_key"] == roots["node"], "left")

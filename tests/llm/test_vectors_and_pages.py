@@ -57,6 +57,21 @@ def test_blocks_reach_aliases(spark):
         6: ("", "", None, "allow"), 7: ("notbad.com", "/", None, "allow")}
 
 
+def test_link_targets_need_not_be_pages(spark):
+    rules = [Rule("bad.com", "/", "block"), Rule("bad.com", "/fine", "allow"), Rule("ok.net", "/x/no", "block")]
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    pages = spark.createDataFrame([
+        (1, "http://ok.net/1", refresh.format("https://bad.com/gone")),
+        (2, "http://ok.net/2", '<link rel="canonical" href="//bad.com/fine/2">' + refresh.format("http://bad.com/2")),
+        (3, "http://ok.net/x/3?q=/a/", refresh.format("no.html")), (4, "http://ok.net/x/y/4", refresh.format("../no/more")),
+        (5, "http://ok.net/x/y/5", refresh.format("no")), (6, "http://ok.net/z/6", refresh.format("./../x/y/5")),
+        (7, "http://ok.net", refresh.format("x/no")), (8, "http://ok.net/8", "<base href='/x/'>" + refresh.format("no")),
+        (9, "http://ok.net/9", refresh.format("?to=http://bad.com/"))], "page_id int, url string, html string")
+    found = {row.page_id: row.verdict for row in filter_urls(pages, rules).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow", 7: "block", 8: "block",
+                     9: "allow"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, tmp_path):
     for name, frame in (("some", docs), ("none", no_docs)):
         for _, step in corpus_pipeline.STAGES[:-1]:
