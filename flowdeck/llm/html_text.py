@@ -6,9 +6,10 @@ also counts the tags inside and around it. Menus, headers, footers, sidebars,
 notices, adverts, forms, scripts, styles and reader comments are left out by
 their tag, role, class or id. What remains is weighed by its text-to-tag
 ratio: the ratios of neighbouring blocks are smoothed with a Gaussian, and
-blocks above the mean less half a standard deviation mark the content. Every
-article, or other container, with such a block is kept whole, so that short
-paragraphs and headings of the main text are not lost.
+blocks above the mean less half a standard deviation mark the content. They
+choose between two regions, the articles of the page and what is around them.
+A region with such a block is kept whole, so that short paragraphs, headings
+and sections of the main text are not lost. A page without articles is one region.
 
 Defined results: a null or empty page, or one without main text, gives an
 empty text. Broken mark-up is read as far as it goes. Repeated rows are read
@@ -43,14 +44,14 @@ SMOOTH = [math.exp(-offset * offset / 2) for offset in (-2, -1, 0, 1, 2)]
 
 
 class _Blocks(HTMLParser):
-    """Collects (container, text, tags) of every block outside the parts that are left out."""
+    """Collects (in an article, text, tags) of every block outside the parts that are left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[int, str, int]] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, left out, container
+        self.found: list[tuple[bool, str, int]] = []
+        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, left out, in an article
         self.text: list[str] = []
-        self.tags = self.containers = 0
+        self.tags = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -65,17 +66,13 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        _, out, container = self.open[-1]
+        _, out, in_article = self.open[-1]
         if not out:
             named = dict(attrs)
             out = (tag in LEFT_OUT or (named.get("role") or "").lower() in ROLES or "hidden" in named
                    or tag not in ("html", "body") and any(
                        NAMES.search(named.get(name) or "") for name in ("class", "id")))
-            inside_article = any(each[0] in ("article", "main") for each in self.open)
-            if tag in CONTAINERS and not inside_article:
-                self.containers += 1
-                container = self.containers
-        self.open.append((tag, out, container))
+        self.open.append((tag, out, in_article or tag in ("article", "main")))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -110,8 +107,8 @@ def main_text(html: str) -> str:
         smooth.append(sum(weight * ratio for weight, ratio in near) / sum(weight for weight, _ in near))
     mean = sum(smooth) / len(smooth)
     spread = math.sqrt(sum((value - mean) ** 2 for value in smooth) / len(smooth))
-    kept = {container for (container, _, _), value in zip(blocks, smooth, strict=True) if value >= mean - spread / 2}
-    return " ".join(text for container, text, _ in blocks if container in kept)
+    kept = {in_article for (in_article, _, _), value in zip(blocks, smooth, strict=True) if value >= mean - spread / 2}
+    return " ".join(text for in_article, text, _ in blocks if in_article in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

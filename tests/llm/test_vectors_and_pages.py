@@ -44,6 +44,13 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("part", ["<div>{}</div>", "<section><div>{}</div></section>", "<table><tr><td>{}</td></tr></table>"])
+def test_short_sections_beside_a_long_one_stay(part):
+    texts = ["many words " * 150, *(f"short section no. {k}" for k in range(8))]
+    page = "<body><nav>Menu</nav>" + "".join(part.format(text) for text in texts) + "<div class=ad>Buy</div></body>"
+    assert main_text(page) == " ".join(" ".join(texts).split())
+
+
 def test_blocks_reach_aliases(spark):
     rules = [Rule("bad.com", "/", "block"), Rule("bad.com", "/fine", "allow")]
     pages = spark.createDataFrame([
