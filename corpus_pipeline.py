@@ -35,11 +35,20 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies.
 
-    Rows that repeat an id count as one document; rows without an id all stay.
+    Rows that repeat both id and text count as one document. Different texts
+    under one id are documents of their own. Rows without an id all stay.
     """
-    kept = link_documents(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    named, digest = docs.where("doc_id IS NOT NULL"), F.xxhash64("text")
+    shared = stage(named.groupBy("doc_id").agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
+                   .where("_first <> _last").select("doc_id", "_first"), "shared_ids")
+    # Further texts of an id are linked under numbers from 2^62 on, after all usual ids.
+    further = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(2 ** 62))
+    named = named.join(shared, "doc_id", "left").withColumn(
+        "_link", F.when(F.col("_first") != digest, further).otherwise(F.col("doc_id")))
+    kept = (link_documents(named.select(F.col("_link").alias("doc_id"), "text")).where("kept")
+            .select(F.col("doc_id").alias("_link")).distinct())
+    return (named.join(kept, "_link", "left_semi").dropDuplicates(["_link"]).select(docs.columns)
+            .unionByName(docs.where("doc_id IS NULL")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -79,6 +79,14 @@ def test_link_targets_need_not_be_pages(spark):
                      9: "allow"}
 
 
+def test_different_texts_under_one_id_stay(spark, tmp_path):
+    same, other, more = "the first text of them all", "another text with other words", "one more text under an id"
+    rows = [(1, same), (2, same), (2, other), (2, other), (3, more), (3, "and " + other[::-1]), (3, None), (None, same)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = corpus_pipeline.keep_first_of_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, {*rows} - {(2, same)}))
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, tmp_path):
     for name, frame in (("some", docs), ("none", no_docs)):
         for _, step in corpus_pipeline.STAGES[:-1]:
