@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from flowdeck.llm.bpe_codec import decode_ids, default_vocabulary, encode_texts
 from flowdeck.llm.lexicon import Lexicon, compile_lexicon
-from flowdeck.llm.line_dedup import remove_repeated_lines, repeated_lines
+from flowdeck.llm.line_dedup import remove_repeated_lines, repeated_lines, without_common_copies
 from flowdeck.llm.minhash_dedup import link_documents
 from flowdeck.llm.quality_classifier import fit_quality, score_quality
 from flowdeck.llm.quality_rules import judge_quality
@@ -70,6 +70,14 @@ def test_lines_match_whatever_parts_their_words(spark):
     assert {(row.doc_id, row.line_no, row.match.doc_id) for row in found} == {(2, 0, 1), (4, 0, 3), (4, 1, 3)}
 
 
+def test_copies_of_common_lines_are_left_out_early(spark):
+    lines = spark.range(30_000).selectExpr("id AS doc_id", "0 AS line_no", "IF(id % 3 = 1, 'common', 'line ' || id DIV 2) AS mark")
+    firsts = lines.groupBy("mark").agg(F.min(F.struct("doc_id", "line_no")).alias("line"), F.count(F.lit(1)).alias("copies"))
+    left = without_common_copies(lines, firsts)
+    assert [row.doc_id for row in left.where("mark = 'common'").collect()] == [1]
+    assert left.count() == 20_001
+
+
 def test_quality_counts(docs, no_docs, texts):
     for row in judge_quality(docs).collect():
         text = texts[row.doc_id] or ""
