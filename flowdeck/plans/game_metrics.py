@@ -34,18 +34,18 @@ def _base(flow: DataFrame) -> DataFrame:
 def currency_changes(flow: DataFrame) -> DataFrame:
     """One row per Give/Use change of the eight currencies.
 
-    Columns: day, zone_id, account, change_type, change_data, direction
+    Columns: Date, day, zone_id, account, change_type, change_data, direction
     ('give' or 'use'), currency. The array is filtered to currency changes
     before it is exploded.
     """
     pattern = "^(Give|Use)(" + "|".join(C.CURRENCIES) + ")$"
     kept = F.filter("Data", lambda x: x["Type"].rlike(pattern))
-    narrow = flow.select(C.day_of("Date").alias("day"), C.zone_of().alias("zone_id"),
+    narrow = flow.select("Date", C.day_of("Date").alias("day"), C.zone_of().alias("zone_id"),
                          F.col("UserData.Uid").alias("account"), "Data")
     exploded = (narrow.where(F.exists("Data", lambda x: x["Type"].rlike(pattern)))
-                .select("day", "zone_id", "account", F.explode(kept).alias("c")))
+                .select("Date", "day", "zone_id", "account", F.explode(kept).alias("c")))
     direction, currency = C.currency_change(F.col("c.Type"))
-    return exploded.select("day", "zone_id", "account", F.col("c.Type").alias("change_type"),
+    return exploded.select("Date", "day", "zone_id", "account", F.col("c.Type").alias("change_type"),
                            F.col("c.Data").alias("change_data"),
                            direction.alias("direction"), currency.alias("currency"))
 

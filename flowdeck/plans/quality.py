@@ -153,9 +153,9 @@ def report_input(flow: DataFrame) -> DataFrame:
                        "file_name")
 
 
-def daily_reports_run(flow: DataFrame, tables: dict[str, ReportTable] | None = None,
-                      stage_path: str | None = None, parallel: int = 5) -> DataFrame:
-    """Read the logs once, append the five daily reports, return rows per report.
+def append_daily_reports(flow: DataFrame, tables: dict[str, ReportTable] | None = None,
+                         stage_path: str | None = None, parallel: int = 5) -> dict[str, DataFrame]:
+    """Read the logs once, append the five daily reports, return the appended rows of each.
 
     The narrow projection is written once to the work folder; each report
     then scans that small table instead of re-reading and re-parsing the
@@ -171,14 +171,19 @@ def daily_reports_run(flow: DataFrame, tables: dict[str, ReportTable] | None = N
 
     def produce(item):
         name, report = item
-        table = (tables or {}).get(name) or ReportTable.in_work_root(spark, name)
-        rows = table.append(report(staged)).count()
-        log.info("%s: %d rows appended", name, rows)
-        return name, rows
+        return name, ((tables or {}).get(name) or ReportTable.in_work_root(spark, name)).append(report(staged))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(produce, DAILY_REPORTS))
-    return spark.createDataFrame(counts, "report string, rows_written bigint")
+        return dict(pool.map(produce, DAILY_REPORTS))
+
+
+def daily_reports_run(flow: DataFrame, tables: dict[str, ReportTable] | None = None,
+                      stage_path: str | None = None, parallel: int = 5) -> DataFrame:
+    """Append the five daily reports of ``flow``; return how many rows each gained."""
+    appended = append_daily_reports(flow, tables, stage_path, parallel)
+    counts = [(name, rows.count()) for name, rows in appended.items()]
+    log.info("daily reports appended: %s", counts)
+    return flow.sparkSession.createDataFrame(counts, "report string, rows_written bigint")
 
 
 def daily_reports_run_job(spark: SparkSession, folder: str) -> DataFrame:

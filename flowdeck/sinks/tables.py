@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,8 +87,10 @@ class ReportTable:
         so the report is computed once however often it is read afterwards.
         """
         if self.jdbc_url is not None:
-            write_jdbc(df, self.jdbc_url, self.jdbc_table, self.properties, "append", self.columns)
-            return df
+            # Both the database and the caller read the rows, so they are computed once, before.
+            written = stage(df, "report_rows")
+            write_jdbc(written, self.jdbc_url, self.jdbc_table, self.properties, "append", self.columns)
+            return written
         run_id = "r" + uuid.uuid4().hex
         # Each run writes its own partition folder, with its own commit area,
         # so concurrent appends to one table cannot disturb each other.
@@ -97,3 +102,46 @@ class ReportTable:
         written = df.sparkSession.read.schema(schema).option("basePath", self.path) \
             .parquet(f"{self.path}/run_id={run_id}")
         return written.where(F.col("run_id") == run_id).select(*df.columns)
+
+
+class FigureTable:
+    """A report table whose figures can be corrected key by key.
+
+    ``keys`` names a figure, such as a day and a zone. The table is stored as
+    Parquet with one partition per value of the first key. Correcting a figure
+    replaces its partition and leaves the files of all others as they are.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """All figures, with the columns of ``schema``; none if the table does not exist yet."""
+        try:
+            # The declared schema keeps key values text, whatever they look like.
+            return spark.read.schema(schema).parquet(self.path).select(schema.names)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+
+    def correct(self, figures: DataFrame) -> DataFrame:
+        """Write those ``figures`` that the table lacks or holds otherwise; return them.
+
+        Running it again with the same figures writes nothing.
+        """
+        part = self.keys[0]
+        stored = self.read(figures.sparkSession, figures.schema)
+        changed = stage(_without(figures, stored, figures.columns), "changed_figures")
+        if not changed.isEmpty():
+            touched = changed.select(part).distinct()
+            # Written elsewhere first: a partition can't be read while it is replaced.
+            whole = stage(changed.unionByName(_without(stored.join(touched, part, "left_semi"), changed, self.keys)), "touched_days")
+            (whole.repartition(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(part).parquet(self.path))
+        return changed
+
+
+def _without(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` that none of ``others`` equals in ``columns``; nulls are equal."""
+    same = [rows[name].eqNullSafe(others[name]) for name in columns]
+    return rows.join(others, reduce(lambda a, b: a & b, same), "left_anti")

@@ -28,15 +28,20 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: str | list[str],
     :func:`starting_offsets_json` builds; it only applies to a query's first
     run, after which the checkpoint decides where reading resumes.
     """
-    names = topics if isinstance(topics, str) else ",".join(topics)
-    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-              .option("subscribe", names).option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "true"))
+    options = kafka_options(brokers, topics, starting_offsets, group_id, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load().select(*MESSAGE_COLUMNS)
+
+
+def kafka_options(brokers: str, topics: str | list[str], starting_offsets: str = "latest", group_id: str | None = None,
+                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """The options of the Kafka reader, as :func:`kafka_stream` sets them."""
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": topics if isinstance(topics, str) else ",".join(topics),
+               "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
     if group_id:
-        reader = reader.option("kafka.group.id", group_id)
+        options["kafka.group.id"] = group_id
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(*MESSAGE_COLUMNS)
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
 def kafka_group_stream(spark: SparkSession, brokers: str, topics: str | list[str], group_id: str,

@@ -10,6 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from flowdeck import schemas
+
 TABLES = ["user_flow", "login_flow", "ip_geo", "geo_answers", "text_lines", "order_lines", "age_lines",
           "word_messages", "user_messages", "device_messages", "json_messages",
           "access_messages", "saved_offsets"]
@@ -74,3 +76,16 @@ def assert_same_rows(df, expected: list[tuple]):
     want = as_bag(expected)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want
+
+
+def actions(spark, rows):
+    """Made-up action-log rows from dicts: columns of the log, and fields of ``UserData`` under their own names.
+
+    The zone is ``zone`` (default s1) and the delivery month ``month`` (default 2024-03).
+    """
+    user = schemas.USER_DATA.fieldNames()
+    own = [name for name in schemas.USER_FLOW.fieldNames() if name != "UserData"]
+    return spark.createDataFrame([
+        (*(None if name == "Uid" else row.get(name) for name in own), tuple(row.get(name) for name in user),
+         f"game_z_1_{row.get('zone', 's1')}_UserFlow_{row.get('month', '2024-03')}.json") for row in rows],
+        schemas.USER_FLOW_LANDED)
