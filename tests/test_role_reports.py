@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowdeck.operators.ordered import latest_before
-from flowdeck.plans import activity, attribution, networks, reconciliation, restatement, role_paths
+from flowdeck.plans import activity, attribution, churn, networks, reconciliation, restatement, role_paths
 from flowdeck.plans.game_reports import daily_active_accounts, daily_diamond_spend, recharge_orders
 from flowdeck.plans.raw_logs import reports_from_json_logs
 from flowdeck.sinks.tables import FigureTable, ReportTable
@@ -182,3 +182,17 @@ def test_reports_from_json_files(spark, sf0001, tmp_path):
         expected = as_bag(tuple(row) for row in report(flow).collect())
         assert as_bag(tuple(row) for row in tables[name].read(spark).collect()) == expected
         assert totals.where(F.col("report") == name).agg(F.sum("report_rows")).first()[0] == len(expected)
+
+
+def test_churn_risks_are_learned_from_the_past(spark, sf001):
+    quality = churn.churn_quality(churn.churn_risk_job(spark, sf001))
+    assert quality["roles"] > 50 and quality["error"] < 0.95 * quality["usual_error"]
+
+
+def test_habits_end_at_the_cut(spark):
+    flow = actions(spark, [{"Uid": uid, "Date": date} for uid, date in [
+        (1, "2024-03-29 00:00:00"), (2, "2024-03-28 23:59:59"), (2, "2024-03-29 00:00:00"), (3, "2024-03-01 00:00:00"),
+        (4, "2024-02-29 23:59:59"), (5, "2024-03-28 23:59:59"), (None, "2024-03-02 00:00:00"), (6, None)]])
+    habits = churn.role_habits(flow, "2024-03-29 00:00:00")
+    assert {(row.role_id, row.has_left) for row in habits.collect()} == {(2, False), (3, True), (5, True)}
+    assert churn.predict_churn(habits.where("has_left"), churn.learn_churn(habits.where("has_left"))).where("risk = 0.5").count() == 2
