@@ -51,6 +51,24 @@ def test_short_sections_beside_a_long_one_stay(part):
     assert main_text(page) == " ".join(" ".join(texts).split())
 
 
+LONG = "many plain words of a story " * 40
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="content no-sidebar"><p>{}</p></div>', "{}"),
+    ('<article class="post has-sidebar"><p>{}</p></article>', "{}"),
+    ('<section class="topic social-sciences"><p>{}</p></section>', "{}"),
+    ('<p class="ad">Buy<p>{}', "{}"), ('<ul><li class="ad">Buy<li>{}</ul>', "{}"),
+    ("<div><a>Home</a> <a>News</a></div><div><p>{}</p><p>End</p></div><div>© 2024 Nobody</div>", "{} End"),
+    ("<div><ul><li><a>One</a><li><a>Two</a></ul><div id=c><h1>T</h1><p>{}<h2>U</h2><p>x</div><div id=s>Else</div></div>", "T {} U x"),
+    ("<div class=comments><p>{}</p></div>", "{}"), ("<nav>{}</nav><p>Short</p>", "Short"),
+    ("<p>{}</p><div class='comment-list other'><p>{}</p></div>", "{}"),
+    ("<article><p>{}</p><div id=share>Share</div><ul><li><a>A source</a></ul></article><p>Else</p>", "{} A source"),
+])
+def test_density_finds_the_content(html, text):
+    assert main_text(html.replace("{}", LONG)) == text.replace("{}", LONG.strip())
+
+
 def test_blocks_reach_aliases(spark):
     rules = [Rule("bad.com", "/", "block"), Rule("bad.com", "/fine", "allow")]
     pages = spark.createDataFrame([
