@@ -8,20 +8,21 @@ the others by weight, until no source is above its limit.
 A source whose target exceeds its size is taken whole as often as it fits
 (complete epochs). The rest of its target is filled by Efraimidis-Spirakis
 sampling: every document draws a uniform number u from a hash of its id, the
-documents are ordered by ``1 - u ** (1 / quality weight)``, and the first ones
-are taken until their words reach the budget. The last one is taken if more
+documents are ordered by ``-ln(u) / quality weight``, and the first ones are taken until their words reach the budget. The last one is taken if more
 than half of it still fits.
 
-The running sum never needs one task per source. Keys lie between 0 and 1,
-so each source is cut into ``BINS`` equal ranges. Sums per range show in which
-range the budget ends, and only that range is summed document by document.
+The running sum never needs one task per source. On a logarithmic scale, such
+keys spread equally wide for every quality weight, so ranges of that scale hold
+at most one document in 2,000 of a source. Sums per range show in which range
+the budget ends, and only that range is summed document by document.
 The result is one cut-off per source, which each document compares itself
 with: no text is shuffled.
 
 Defined results: null or blank texts have size 0 and none of their words are
 taken. A null source is a source of its own and comes last. Rows that agree
-in id, size and text length share one draw and one decision. An empty table
-gives an empty result.
+in id, size and text length share one draw and one decision, which also settles
+ties. Very long texts count with all their words. An empty table gives an empty
+result. Other columns are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowdeck.llm.text import words
+from flowdeck.llm.text import set_aside, words
 from flowdeck.sinks.tables import stage
 from flowdeck.sources.tables import read_table
 
-BINS = 4096
+BINS = 1024  # ranges for each factor of e between keys
 WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -50,7 +51,12 @@ def with_draws(docs: DataFrame, quality: Column | None = None, seed: int = 17) -
     sized = docs.withColumn("_size", F.size(words("text")).cast("long"))
     drawn = sized.withColumn("_tie", F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_size"), F.length("text")))
     uniform = (F.shiftrightunsigned("_tie", 11).cast("double") + 0.5) / float(2 ** 53)
-    return drawn.withColumn("_key", 1 - F.pow(uniform, 1 / (quality if quality is not None else prose_weight())))
+    return drawn.withColumn("_key", F.greatest(-F.ln(uniform), F.lit(1e-18)) / (quality if quality is not None else prose_weight()))
+
+
+def range_of(key: Column | str) -> Column:
+    """The range of an exponential key."""
+    return F.floor(F.ln(key) * BINS).cast("int")
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
@@ -88,7 +94,7 @@ def cut_offs(drawn: DataFrame, **mixing) -> DataFrame:
                     .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                                 .otherwise(0).cast("int"))
                     .withColumn("_budget", F.col("target") - F.col("epochs") * F.col("source_size")), "mix_targets")
-    binned = drawn.withColumn("_bin", F.floor(F.col("_key") * BINS).cast("int"))
+    binned = drawn.withColumn("_bin", range_of("_key"))
     sums = binned.groupBy("source", "_bin").agg(F.sum("_size").alias("_words"))
     through = F.sum("_words").over(Window.partitionBy("source").orderBy("_bin"))
     last = (_with_source(sums.withColumn("_through", through), targets.select("source", "_budget"))
@@ -112,7 +118,7 @@ def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
 
 def with_copies(drawn: DataFrame, ends: DataFrame) -> DataFrame:
     """``drawn`` with ``copies``, how often the mix takes each document, and its source's figures."""
-    bin_ = F.floor(F.col("_key") * BINS)
+    bin_ = range_of("_key")
     chosen = (F.col("edge").isNull() & (F.col("target") > F.col("epochs") * F.col("source_size"))) \
         | (bin_ < F.col("edge")) | ((bin_ == F.col("edge")) & (F.struct("_key", "_tie") <= F.col("final")))
     return (_with_source(drawn, ends)
@@ -123,13 +129,14 @@ def with_copies(drawn: DataFrame, ends: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, quality: Column | None = None, seed: int = 17, **mixing) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the mix takes it.
 
-    ``quality`` is a positive weight per document; a document of twice the
-    weight tends to come earlier. ``mixing`` goes to ``source_targets``.
+    ``quality`` is a positive weight per document, from ``text``, ``source`` or
+    ``doc_id``; a document of twice the weight tends to come earlier. ``mixing`` goes to ``source_targets``.
     """
+    docs, own = set_aside(docs, "doc_id", "source", "text")
     drawn = with_draws(docs, quality, seed)
     ends = cut_offs(stage(drawn.select("source", "_size", "_key", "_tie"), "mix_draws"), **mixing)
     return (with_copies(drawn, ends).where("copies > 0")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(own))
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

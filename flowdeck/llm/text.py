@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -34,3 +34,12 @@ def window_hashes(items: Column, width: int) -> Column:
         F.sequence(F.lit(0), F.size(items) - width),
         lambda i: F.xxhash64(*[F.get(items, i + k) for k in range(width)]),
     )).otherwise(F.array().cast("array<bigint>"))
+
+
+def set_aside(frame: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``frame`` with neutral names for all columns but ``used``, and the selection that gives its columns back.
+
+    An operator can then add columns of its own, whatever the caller's are called.
+    """
+    names = {name: name if name in used else f"own{at}_" for at, name in enumerate(frame.columns)}
+    return (frame.toDF(*names.values()), [F.col(inner).alias(name) for name, inner in names.items()])

@@ -6,9 +6,8 @@ length, one that allows comes first.
 
 Pages that no rule fits can still be aliases of blocked ones. Two addresses
 name the same page when one redirects to the other or declares it as its
-canonical link, or when they differ only in scheme, leading ``www.`` or
-``m.``, query, fragment, closing slash or ``.html``. Connected components over
-those links form the classes of aliases. A class with a blocked address
+canonical link. Connected components over those links form the classes of
+aliases. Addresses that differ in anything but the fragment stay apart. A class with a blocked address
 blocks all its addresses that no rule fits, unless a rule explicitly allows
 one of the class. The targets of redirects and canonical links count as
 addresses of the class even if they are no pages of the table. Rules always
@@ -16,7 +15,9 @@ stand for the addresses that they fit.
 
 Defined results: a null url, or one without ``://``, has an empty host and
 path, fits no rule and has no aliases, so it is allowed. Repeated rows get
-the same verdict. An empty table gives an empty result.
+the same verdict. Very long pages are searched whole for their links. An empty
+table gives an empty result. Other columns are kept, whatever their names; those
+called like a result column are replaced.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowdeck.llm.text import set_aside
 from flowdeck.operators.graph import component_roots
 from flowdeck.sinks.tables import stage
 from flowdeck.sources.tables import read_table
@@ -79,9 +81,11 @@ def without_dots(path: Column) -> Column:
 
 
 def address_key(url: Column) -> Column:
-    """One spelling for the addresses that differ only in ways that servers ignore; null without a host."""
-    host = F.regexp_replace(host_of(url), r"^(?:www|m)\.(?=[^.]+\.)", "")
-    return F.when(host != "", F.concat(host, F.regexp_replace(without_dots(path_of(url)), r"(?:/|\.html?)+$", "")))
+    """The address without its fragment, with scheme and host in lower case; null without a host."""
+    scheme = F.lower(F.regexp_extract(url, r"(?s)^(.*?)://", 1))
+    path = without_dots(path_of(url))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    return F.when(host_of(url) != "", F.concat(scheme, F.lit("://"), host_of(url), F.when(path == "", "/").otherwise(path), query))
 
 
 def resolved(target: Column, base: Column) -> Column:
@@ -115,9 +119,8 @@ def linked_addresses(pages: DataFrame) -> DataFrame:
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``pages`` with ``host, path, rule, verdict``; ``rules`` is a list small enough for one expression."""
-    judged = (pages.drop("host", "path", "rule", "verdict", "_fit", "_key")
-              .withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")),
-                            "_key": address_key(F.col("url"))})
+    pages, own = set_aside(pages.drop("host", "path", "rule", "verdict"), "url", "html")
+    judged = (pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url")), "_key": address_key(F.col("url"))})
               .withColumn("_fit", fitting_rule(rules)))
     links = stage(linked_addresses(pages), "alias_links")
     roots = stage(component_roots(links.select("node", "to")), "alias_roots")
@@ -131,11 +134,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
                .agg((F.bool_or("_blocked") & ~F.bool_or("_allowed")).alias("_blocked")).where("_blocked"))
     classes = stage(classes, "blocked_classes")
     labelled = judged.join(roots, judged["_key"] == roots["node"], "left").withColumn("_class", F.coalesce("root", "_key"))
-    return (labelled.join(classes, "_class", "left")
-            .withColumn("rule", F.col("_fit.rule"))
-            .withColumn("verdict", F.coalesce(F.col("_fit.verdict"),
-                                              F.when(F.col("_blocked"), F.lit("block")).otherwise("allow")))
-            .drop("_fit", "_key", "_class", "_blocked", "node", "root"))
+    blocked = F.when(F.col("_blocked"), F.lit("block")).otherwise("allow")
+    return labelled.join(classes, "_class", "left").select(
+        *own, "host", "path", F.col("_fit.rule").alias("rule"), F.coalesce("_fit.verdict", blocked).alias("verdict"))
 
 
 def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:

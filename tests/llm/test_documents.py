@@ -17,7 +17,7 @@ from flowdeck.llm.line_dedup import remove_repeated_lines, repeated_lines, witho
 from flowdeck.llm.minhash_dedup import link_documents
 from flowdeck.llm.quality_classifier import fit_quality, score_quality
 from flowdeck.llm.quality_rules import judge_quality
-from flowdeck.llm.source_mix import mix_sources, source_targets
+from flowdeck.llm.source_mix import mix_sources, range_of, source_targets, with_draws
 from flowdeck.llm.token_counts import count_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,6 +136,14 @@ def test_mix_repeats_whole_documents(docs, no_docs, texts):
     mixed = sum(count * len(WORD.findall(texts[i] or "")) for i, count in taken.items())
     assert abs(mixed - 1.5 * total) <= 4 * 15_000  # at most half of the longest document per source
     assert mix_sources(no_docs).count() == 0
+    clash = docs.withColumns({"target": F.lit(1), "_key": F.lit(2), "copies": F.lit(3), "source_size": F.lit(4)})
+    assert taken == Counter(row.doc_id for row in mix_sources(clash).where("target + _key + copies + source_size = 10").collect())
+
+
+def test_ranges_stay_small_for_poor_documents(spark):
+    poor = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.lit("a b c").alias("text"))
+    largest = with_draws(poor).groupBy(range_of("_key")).count().agg(F.max("count")).first()[0]
+    assert largest < 100
 
 
 def test_classifier_learns_from_document_labels(docs, no_docs, texts):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -78,10 +80,29 @@ def test_blocks_reach_aliases(spark):
     found = {row.page_id: (row.host, row.path, row.rule, row.verdict) for row in filter_urls(pages, rules).collect()}
     assert found == {
         1: ("a.bad.com", "/x", "bad.com/", "block"), 2: ("ok.net", "/1", None, "block"),
-        3: ("www.ok.net", "/1.html", None, "block"), 4: ("ok.net", "/2", None, "allow"), 5: ("", "", None, "allow"),
+        3: ("www.ok.net", "/1.html", None, "allow"), 4: ("ok.net", "/2", None, "allow"), 5: ("", "", None, "allow"),
         6: ("", "", None, "allow"), 7: ("notbad.com", "/", None, "allow")}
 
 
+def test_aliases_equal_brute_force(spark):
+    """Made-up redirects among few addresses: a blocked address blocks its class, unless one of it is allowed."""
+    draw = random.Random(0)
+    hosts = ["bad.com/x", "bad.com/fine", *[f"ok.net/item?id={k}" for k in range(60)]]
+    links = [(f"http://{draw.choice(hosts)}#{k}", f"http://{draw.choice(hosts)}") for k in range(45)]
+    rows = [(url, f'<meta http-equiv=refresh content="0; url={to}">', 1, "clash", 2) for url, to in links]
+    pages = spark.createDataFrame(rows, "url string, html string, root int, _key string, node int")
+    group = {host: {host} for host in hosts}
+    for url, to in links:
+        both = group[url[7:].split("#")[0]] | group[to[7:]]
+        group.update({host: both for host in both})
+    found = filter_urls(pages, [Rule("bad.com", "/", "block"), Rule("bad.com", "/fine", "allow")]).collect()
+    assert len(found) == len(rows) and {row.verdict for row in found if "item" in row.url} == {"allow", "block"}
+    for row in found:
+        host = row.url[7:].split("#")[0]
+        blocked = host == "bad.com/x" or "bad.com/x" in group[host] and "bad.com/fine" not in group[host]
+        assert (row.verdict, row.root, row._key, row.node) == ("block" if blocked else "allow", 1, "clash", 2)
+
+
 def test_link_targets_need_not_be_pages(spark):
     rules = [Rule("bad.com", "/", "block"), Rule("bad.com", "/fine", "allow"), Rule("ok.net", "/x/no", "block")]
     refresh = '<meta http-equiv="refresh" content="0; url={}">'
