@@ -15,6 +15,7 @@ tokens, as in the library. Repeated rows are encoded each on their own.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
@@ -35,6 +36,7 @@ from flowdeck.sources.tables import read_table
 CACHE = 1_000_000
 SLICE = 256
 TOGETHER = 1000
+LONG = 512  # bytes; longer words are merged one by one
 
 
 def byte_letters() -> list[str]:
@@ -59,6 +61,7 @@ class Merger:
         keys = np.array([vocabulary[first] * self.size + vocabulary[second] for first, second in merges])
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
+        self.pairs: dict[int, int] = {}  # the same ranks by key, for long words
         self.merged = np.array([vocabulary[first + second] for first, second in merges])
 
     def encode(self, words: list[str]) -> list[bytes]:
@@ -67,7 +70,9 @@ class Merger:
         lengths = np.array([len(each) for each in spelled], dtype=np.int64)
         widths = np.frexp(np.maximum(lengths - 1, 7))[1]
         found = [b""] * len(words)
-        for width in np.unique(widths):  # words of 8, 16, 32... letters share a table
+        for row in np.flatnonzero(lengths > LONG):
+            found[row] = self._encode_long(spelled[row])
+        for width in np.unique(widths[lengths <= LONG]):  # words of 8, 16, 32... letters share a table
             alike = np.flatnonzero(widths == width)
             for start in range(0, len(alike), TOGETHER):  # small tables stay in the processor's cache
                 rows = alike[start:start + TOGETHER].tolist()
@@ -75,6 +80,36 @@ class Merger:
                     found[row] = ids
         return found
 
+    def _encode_long(self, spelled: bytes) -> bytes:
+        """The ids of one long word. Its pairs wait in a heap, so time hardly grows faster than the word."""
+        if not self.pairs:
+            self.pairs.update(zip(self.keys.tolist(), self.ranks.tolist()))
+        ids = self.inner[np.frombuffer(spelled, dtype=np.uint8)].tolist()
+        ids[-1] = int(self.last[spelled[-1]])
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        waiting: list[tuple[int, int, int, int]] = []
+
+        def add(left: int, right: int) -> None:
+            if left >= 0 and right < len(ids):
+                rank = self.pairs.get(ids[left] * self.size + ids[right])
+                if rank is not None:
+                    heapq.heappush(waiting, (rank, left, ids[left], ids[right]))
+
+        for at in range(len(ids) - 1):
+            add(at, at + 1)
+        while waiting:
+            rank, left, first, second = heapq.heappop(waiting)
+            right = after[left]
+            if ids[left] != first or right >= len(ids) or ids[right] != second:
+                continue  # one of them has been merged since
+            ids[left], ids[right] = int(self.merged[rank]), -1
+            after[left] = after[right]
+            if after[left] < len(ids):
+                before[after[left]] = left
+            add(before[left], left)
+            add(left, after[left])
+        return np.array([each for each in ids if each >= 0], dtype=np.int32).tobytes()
+
     def _rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Rank of each pair; the number of merges if it has none."""
         keys = np.where((first < 0) | (second < 0), -1, first * self.size + second)

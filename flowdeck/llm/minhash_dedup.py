@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowdeck.llm.tiles import deal_tiles, roots_of
+from flowdeck.llm.workers import slices
 from flowdeck.operators.graph import component_roots
 from flowdeck.sinks.tables import stage
 from flowdeck.sources.tables import read_table
@@ -100,7 +101,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _slices(batches):
+    for part in (part for batch in batches for part in slices(batch)):
         sets = shingle_sets(part.column("text").to_pylist())
         full = [each for each in sets if len(each)]
         signed = iter(signatures(full)) if full else iter(())

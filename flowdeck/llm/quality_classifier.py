@@ -7,11 +7,14 @@ learns only from labels of whole documents, weighs the passages; the weighted
 sum of their encodings gives the document's score.
 
 The model is fitted on at most ``SAMPLE`` labelled documents, those with the
-smallest hash of their id. Scoring reads every document whole.
+smallest hash of their id, and at most ``LEARNED`` passages of each, spread
+evenly over it. Scoring reads every document whole.
 
 Defined results: a null or empty text is one passage without characters and
 gets a score like any other. Without any label the score is 0.5. Repeated
-rows are scored alike.
+rows are scored alike. Very long texts are described in stretches of ``STRETCH``
+bytes. An empty table gives an empty result. Other columns are kept; a column
+named ``score`` is replaced.
 """
 
 from __future__ import annotations
@@ -23,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowdeck.llm.workers import slices
 from flowdeck.sources.tables import read_table
 
 PASSAGE = 1024
 SAMPLE = 4000
-SLICE = 256
+LEARNED = 32
+STRETCH = 4 << 20  # a multiple of a passage
 KINDS = 12
 FEATURES = KINDS * KINDS + 4
 
@@ -48,6 +53,20 @@ KIND = _kinds()
 def describe(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features of all passages, and the number of passages of each text."""
     raw = [(text or "").encode() for text in texts]
+    stretches = [(at, each[start:start + STRETCH]) for at, each in enumerate(raw) for start in range(0, len(each) or 1, STRETCH)]
+    found, passages = [], np.zeros(len(raw), dtype=np.int64)
+    start = size = 0
+    for stop, (_, stretch) in enumerate(stretches, 1):
+        size += len(stretch)
+        if size >= STRETCH or stop == len(stretches):
+            features, counts = _describe([each for _, each in stretches[start:stop]])
+            found.append(features)
+            np.add.at(passages, [at for at, _ in stretches[start:stop]], counts)
+            start, size = stop, 0
+    return np.vstack(found), passages
+
+
+def _describe(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(each) for each in raw])
     counts = np.maximum(1, -(-sizes // PASSAGE))
     data = np.frombuffer(b"".join(raw) + b" ", dtype=np.uint8)
@@ -142,13 +161,12 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> AttentionModel | N
     """A model fitted on at most ``sample`` rows of ``labelled`` (``text, label``); None without rows."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE):
-                part = batch.slice(start, SLICE)
+            for part in slices(batch):
                 passages, counts = describe(part.column("text").to_pylist())
-                cuts = np.cumsum(counts)[:-1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([each.tobytes() for each in np.split(passages, cuts)]), part.column("label")],
-                    ["passages", "label"])
+                bags = np.split(passages, np.cumsum(counts)[:-1])
+                spread = [bag if len(bag) <= LEARNED else bag[np.linspace(0, len(bag) - 1, LEARNED).astype(int)] for bag in bags]
+                yield pa.RecordBatch.from_arrays([pa.array([bag.tobytes() for bag in spread]), part.column("label")],
+                                                 ["passages", "label"])
 
     rows = labelled.limit(sample).mapInArrow(features, "passages binary, label int").toArrow().to_pydict()
     if not rows["label"]:
@@ -164,8 +182,7 @@ def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = [name for name in batch.schema.names if name != "text"]
-            for start in range(0, batch.num_rows, SLICE):
-                part = batch.slice(start, SLICE)
+            for part in slices(batch):
                 scores = shared.value.score(*describe(part.column("text").to_pylist())) if shared.value \
                     else np.full(part.num_rows, 0.5)
                 yield pa.RecordBatch.from_arrays([*(part.column(name) for name in names), pa.array(scores)],

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,10 +18,11 @@ from flowdeck.llm.bpe_codec import decode_ids, default_vocabulary, encode_texts
 from flowdeck.llm.lexicon import Lexicon, compile_lexicon
 from flowdeck.llm.line_dedup import remove_repeated_lines, repeated_lines, without_common_copies
 from flowdeck.llm.minhash_dedup import link_documents
-from flowdeck.llm.quality_classifier import fit_quality, score_quality
+from flowdeck.llm.quality_classifier import PASSAGE, describe, fit_quality, score_quality
 from flowdeck.llm.quality_rules import judge_quality
 from flowdeck.llm.source_mix import mix_sources, range_of, source_targets, with_draws
 from flowdeck.llm.token_counts import count_tokens
+from flowdeck.llm.workers import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -155,3 +159,30 @@ def test_classifier_learns_from_document_labels(docs, no_docs, texts):
     assert score_quality(docs, model).where("score BETWEEN 0 AND 1").count() == len(texts)
     assert fit_quality(no_docs.select("text", F.lit(1).alias("label"))) is None
     assert score_quality(docs, None).where("score = 0.5").count() == len(texts)
+
+
+def test_long_words_are_encoded_in_time(spark):
+    """Made-up words around and far above the length from which words are merged one by one."""
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdeé", k=size)) for size in (300, 511, 512, 513, 700, 5000)] + ["ab" * 300_000, "z" * 100_000]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    frame = spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")
+    start = time.monotonic()
+    for row in encode_texts(frame, default_vocabulary(spark)).collect():
+        assert row.ids == library.encode(words[row.doc_id], add_special_tokens=False).ids
+    assert time.monotonic() - start < 60
+
+
+def test_long_texts_are_described_in_stretches():
+    text = "Plain words, and more of them.\n" * 300_000
+    passages, counts = describe(["short", text, None])
+    assert counts.tolist() == [1, -(-len(text) // PASSAGE), 1] and len(passages) == counts.sum()
+    assert np.allclose(passages[5], describe([text[4 * PASSAGE:5 * PASSAGE]])[0][0], atol=0.05)
+
+
+def test_slices_hold_few_bytes():
+    texts = ["a" * 50, None, "b" * 500, "c", "", *["d" * 30] * 9]
+    parts = list(slices(pa.RecordBatch.from_pydict({"text": texts}), rows=4, size=100))
+    assert [text for part in parts for text in part.column("text").to_pylist()] == texts
+    assert all(part.num_rows <= 4 and (part.num_rows == 1 or sum(len(text or "") for text in part.column("text").to_pylist()) <= 100)
+               for part in parts)
