@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flowdeck.llm.embedding_dedup import link_similar
@@ -127,9 +128,11 @@ def test_different_texts_under_one_id_stay(spark, tmp_path):
 
 
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, tmp_path):
-    for name, frame in (("some", docs), ("none", no_docs)):
+    clash = {name: F.lit(1) for name in ("_removed", "_link", "_first", "target", "kept", "_id")}
+    for name, frame in (("some", docs.withColumns(clash)), ("none", no_docs)):
+        columns = frame.columns
         for _, step in corpus_pipeline.STAGES[:-1]:
             frame = step(spark, frame, str(tmp_path))
-            assert frame.columns == docs.columns
+            assert frame.columns == columns
         ids = corpus_pipeline.STAGES[-1][1](spark, frame, str(tmp_path))
         assert (ids.count() > 0) == (name == "some")
