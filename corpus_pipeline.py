@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, folder) and returns a DataFrame; each result
 is written and read again before the next stage. All but the last return the
-columns of ``documents``.
+columns of ``documents``. Null and empty texts fail the quality rules, an empty
+table gives an empty result, and further columns are carried along.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from flowdeck.llm.line_dedup import remove_repeated_lines
 from flowdeck.llm.minhash_dedup import link_documents
 from flowdeck.llm.quality_rules import judge_quality
 from flowdeck.llm.source_mix import mix_sources
+from flowdeck.llm.text import set_aside
 from flowdeck.sinks.tables import stage
 from flowdeck.sources.tables import read_table
 
@@ -38,6 +40,7 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str)
     Rows that repeat both id and text count as one document. Different texts
     under one id are documents of their own. Rows without an id all stay.
     """
+    docs, own = set_aside(docs, "doc_id", "text")
     named, digest = docs.where("doc_id IS NOT NULL"), F.xxhash64("text")
     shared = stage(named.groupBy("doc_id").agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
                    .where("_first <> _last").select("doc_id", "_first"), "shared_ids")
@@ -48,7 +51,7 @@ def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str)
     kept = (link_documents(named.select(F.col("_link").alias("doc_id"), "text")).where("kept")
             .select(F.col("doc_id").alias("_link")).distinct())
     return (named.join(kept, "_link", "left_semi").dropDuplicates(["_link"]).select(docs.columns)
-            .unionByName(docs.where("doc_id IS NULL")))
+            .unionByName(docs.where("doc_id IS NULL")).select(own))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
