@@ -8,8 +8,9 @@ the others by weight, until no source is above its limit.
 A source whose target exceeds its size is taken whole as often as it fits
 (complete epochs). The rest of its target is filled by Efraimidis-Spirakis
 sampling: every document draws a uniform number u from a hash of its id, the
-documents are ordered by ``-ln(u) / quality weight``, and the first ones are taken until their words reach the budget. The last one is taken if more
-than half of it still fits.
+documents are ordered by ``-ln(u) / quality weight``, and the first ones are
+taken until their words reach the budget. The last one is taken if more than
+half of it still fits.
 
 The running sum never needs one task per source. On a logarithmic scale, such
 keys spread equally wide for every quality weight, so ranges of that scale hold
