@@ -11,8 +11,11 @@ more happen once in some 100,000 such pairs, and ever more rarely above.
 
 Files of few documents give all their pairs, which must pass the distance of
 whole signatures. Files of many give only a star. Both only gather documents
-that may be alike. Within each gathering, all full sets are then compared, in
-tiles of bounded size, and only links confirmed there count.
+that may be alike. Pages of one template gather too, though their own texts
+differ. A large gathering is therefore parted again: two linked sets must share
+one of their rarest elements, and a document that shares none of them leaves.
+Within each gathering, all full sets are then compared, in tiles of bounded
+size, and only links confirmed there count.
 
 Defined results: a text without words has an empty set and links with nothing;
 one with fewer than five words has its whole sequence as only element. A null
@@ -41,6 +44,7 @@ PLACES, CHUNK = 64, 4
 FEW = 16
 BLOCK = 512
 SLICE = 256
+COUNTERS = 2 ** 18
 
 _draw = np.random.default_rng(11)
 LETTER = _draw.integers(0, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -168,12 +172,66 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _slices(batches):
+    for part in (part for batch in batches for part in slices(batch)):
         sets = [each.tobytes() for each in shingle_sets(part.column("text").to_pylist())]
         yield pa.RecordBatch.from_arrays([part.column("id"), part.column("gathering"), pa.array(sets, pa.binary())],
                                          ["id", "gathering", "shingles"])
 
 
+def _counter_of(elements: np.ndarray) -> np.ndarray:
+    return (elements & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for part in _slices(batches):
+        elements = np.frombuffer(b"".join(part.column("shingles").to_pylist()), dtype=np.uint64)
+        counts += np.bincount(_counter_of(elements), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_pydict({"counter": used, "n": counts[used]})
+
+
+def rarest(own: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
+    """As many of the rarest elements of a set as a linked set may lack, and one more.
+
+    ``counts`` tells how common the elements of each counter are. Two linked
+    sets share at least one of the elements that this returns for them.
+    """
+    order = np.lexsort((own, counts[_counter_of(own)]))
+    return own[order[:len(own) + (-least * len(own)) // 100 + 1]]
+
+
+def part_gatherings(docs: DataFrame, least: int) -> DataFrame:
+    """``id, gathering`` of all documents of ``id, gathering, text`` that may link with another one.
+
+    The new gatherings hang together by rare elements. Rarity is counted over
+    all of ``docs`` in ``COUNTERS`` counters, whose size doesn't grow with them.
+    """
+    sets = stage(docs.mapInArrow(_sets, "id long, gathering long, shingles binary"), "large_gatherings")
+    table = sets.select("shingles").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[table.column("counter").to_numpy()] = table.column("n").to_numpy()
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            found = [rarest(np.frombuffer(each, dtype=np.uint64), counts, least) for each in part.column("shingles").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"element": np.concatenate(found).view(np.int64),
+                                              "id": np.repeat(part.column("id").to_numpy(), [len(each) for each in found])})
+
+    leading = stage(sets.select("id", "shingles").mapInArrow(lead, "element long, id long"), "rare_elements")
+    shared = stage(leading.groupBy("element").agg(F.min("id").alias("to"), F.max("id").alias("_last"))
+                   .where("to < _last").select("element", "to"), "shared_rare_elements")
+    return _gatherings(leading.join(shared, "element").select(F.col("id").alias("node"), "to"))
+
+
+def _gatherings(ties: DataFrame) -> DataFrame:
+    """``id, gathering`` of every document in ``node, to`` pairs; a gathering is named by its smallest id."""
+    roots = stage(component_roots(ties), "gatherings")
+    return stage(roots.select(F.col("node").alias("id"), F.col("root").alias("gathering"))
+                 .unionByName(roots.select(F.col("root").alias("id"), F.col("root").alias("gathering")).distinct()),
+                 "gathered_documents")
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many elements each two sets share."""
     owner = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
@@ -210,17 +268,20 @@ def link_documents(docs: DataFrame, least: int = 75) -> DataFrame:
     other = distinct.select(F.col("id").alias("to"), F.col("signature").alias("other"))
     near = pairs.where("NOT tied").join(one, "node").join(other, "to").select("node", "to", "one", "other") \
         .mapInArrow(_near, "node long, to long")
-    gathered = stage(component_roots(near.unionByName(pairs.where("tied").select("node", "to"))), "gatherings")
-    members = stage(gathered.select(F.col("node").alias("id"), F.col("root").alias("gathering"))
-                    .unionByName(gathered.select(F.col("root").alias("id"), F.col("root").alias("gathering")).distinct()),
-                    "gathered_documents")
+    members = _gatherings(near.unionByName(pairs.where("tied").select("node", "to")))
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    large = members.groupBy("gathering").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK).select("gathering")
+    large = stage(large, "large_gathering_ids")
+    if not large.isEmpty():
+        parted = part_gatherings(texts.join(members.join(large, "gathering"), "id").select("id", "gathering", "text"), least)
+        members = members.join(large, "gathering", "left_anti").select("id", "gathering").unionByName(parted)
     # Small gatherings share tiles, or each would be a task's worth of overhead.
     sizes = stage(members.groupBy("gathering").agg(F.count(F.lit(1)).alias("n")), "gathering_sizes")
     packs = (sizes.where(F.col("n") < BLOCK).agg(F.sum("n")).first()[0] or 0) // BLOCK + 1
     packed = members.join(sizes, "gathering").select("id", F.when(
         F.col("n") < BLOCK, -1 - F.pmod(F.xxhash64("gathering"), F.lit(packs))).otherwise(F.col("gathering"))
         .alias("gathering"))
-    sets = stage(docs.select(F.col("doc_id").alias("id"), "text").join(packed, "id").select("id", "gathering", "text")
+    sets = stage(texts.join(packed, "id").select("id", "gathering", "text")
                  .mapInArrow(_sets, "id long, gathering long, shingles binary"), "gathered_sets")
 
     def compare(table: pa.Table) -> pa.Table:

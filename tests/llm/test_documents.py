@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from flowdeck.llm.bpe_codec import decode_ids, default_vocabulary, encode_texts
 from flowdeck.llm.lexicon import Lexicon, compile_lexicon
 from flowdeck.llm.line_dedup import remove_repeated_lines, repeated_lines, without_common_copies
-from flowdeck.llm.minhash_dedup import link_documents
+from flowdeck.llm.minhash_dedup import BLOCK, link_documents, part_gatherings
 from flowdeck.llm.quality_classifier import PASSAGE, describe, fit_quality, score_quality
 from flowdeck.llm.quality_rules import judge_quality
 from flowdeck.llm.source_mix import mix_sources, range_of, source_targets, with_draws
@@ -49,6 +49,27 @@ def test_near_duplicate_documents(docs, no_docs, texts):
     assert {(r.doc_id, r.component_id) for r in twice.where("doc_id IS NOT NULL").collect()} == set(root.items())
 
 
+def test_pages_of_one_template(spark):
+    """Made-up pages that share half of their words, some of them near copies of one another."""
+    draw = random.Random(9)
+    template = " ".join(f"menu{k}" for k in range(40))
+    texts = {i: f"{template} " + " ".join(f"w{draw.randrange(5000)}" for _ in range(40)) for i in range(2 * BLOCK)}
+    for i in range(3, 2 * BLOCK, 40):  # one page again and again, with another last word
+        texts[i] = re.sub(r"\S+$", f"end{i}", texts[3])
+    for i in range(5, 2 * BLOCK, 100):
+        texts[i + 1] = texts[i].replace("menu20", "other")
+    sets = {i: runs(text.split()) for i, text in texts.items()}
+    root = dict.fromkeys(texts)
+    for i in texts:
+        root[i] = next((root[j] for j in range(i) if root[j] == j and alike(sets[i], sets[j])), i)
+    pages = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    assert {row.doc_id: row.component_id for row in link_documents(pages).collect()} == root
+    # Only pages with a near copy are left to compare, however many share the template.
+    left = part_gatherings(pages.select(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("gathering"), "text"), 75)
+    alone = sum(count == 1 for count in Counter(root.values()).values())
+    assert len(texts) - alone <= left.count() <= len(texts) - alone + 10
+
+
 def test_repeated_lines(docs, no_docs, texts):
     earlier, expected, seen = [], set(), set()
     for i, text in sorted(texts.items()):
