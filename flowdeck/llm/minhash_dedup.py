@@ -12,7 +12,7 @@ more happen once in some 100,000 such pairs, and ever more rarely above.
 Files of few documents give all their pairs, which must pass the distance of
 whole signatures. Files of many give only a star. Both only gather documents
 that may be alike. Pages of one template gather too, though their own texts
-differ. A large gathering is therefore parted again: two linked sets must share
+differ. All gatherings are therefore parted again: two linked sets must share
 one of their rarest elements, and a document that shares none of them leaves.
 Within each gathering, all full sets are then compared, in tiles of bounded
 size, and only links confirmed there count.
@@ -171,11 +171,11 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["node", "to"]).filter(pa.array(keep))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, shingles`` of ``id, text``: the sorted distinct shingle hashes, eight bytes each."""
     for part in (part for batch in batches for part in slices(batch)):
         sets = [each.tobytes() for each in shingle_sets(part.column("text").to_pylist())]
-        yield pa.RecordBatch.from_arrays([part.column("id"), part.column("gathering"), pa.array(sets, pa.binary())],
-                                         ["id", "gathering", "shingles"])
+        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
 def _counter_of(elements: np.ndarray) -> np.ndarray:
@@ -184,7 +184,7 @@ def _counter_of(elements: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, dtype=np.int64)
-    for part in _slices(batches):
+    for part in (part for batch in batches for part in slices(batch, "shingles")):
         elements = np.frombuffer(b"".join(part.column("shingles").to_pylist()), dtype=np.uint64)
         counts += np.bincount(_counter_of(elements), minlength=COUNTERS)
     used = np.flatnonzero(counts)
@@ -201,19 +201,18 @@ def rarest(own: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
     return own[order[:len(own) + (-least * len(own)) // 100 + 1]]
 
 
-def part_gatherings(docs: DataFrame, least: int) -> DataFrame:
-    """``id, gathering`` of all documents of ``id, gathering, text`` that may link with another one.
+def part_gatherings(sets: DataFrame, least: int) -> DataFrame:
+    """``id, gathering`` of all rows of ``id, shingles`` that may link with another one.
 
-    The new gatherings hang together by rare elements. Rarity is counted over
-    all of ``docs`` in ``COUNTERS`` counters, whose size doesn't grow with them.
+    Gatherings hang together by rare elements. Rarity is counted over all of
+    ``sets``, in ``COUNTERS`` counters however many there are. ``sets`` is read twice.
     """
-    sets = stage(docs.mapInArrow(_sets, "id long, gathering long, shingles binary"), "large_gatherings")
     table = sets.select("shingles").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, dtype=np.int64)
     counts[table.column("counter").to_numpy()] = table.column("n").to_numpy()
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
+        for part in (part for batch in batches for part in slices(batch, "shingles")):
             found = [rarest(np.frombuffer(each, dtype=np.uint64), counts, least) for each in part.column("shingles").to_pylist()]
             yield pa.RecordBatch.from_pydict({"element": np.concatenate(found).view(np.int64),
                                               "id": np.repeat(part.column("id").to_numpy(), [len(each) for each in found])})
@@ -269,20 +268,15 @@ def link_documents(docs: DataFrame, least: int = 75) -> DataFrame:
     near = pairs.where("NOT tied").join(one, "node").join(other, "to").select("node", "to", "one", "other") \
         .mapInArrow(_near, "node long, to long")
     members = _gatherings(near.unionByName(pairs.where("tied").select("node", "to")))
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    large = members.groupBy("gathering").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK).select("gathering")
-    large = stage(large, "large_gathering_ids")
-    if not large.isEmpty():
-        parted = part_gatherings(texts.join(members.join(large, "gathering"), "id").select("id", "gathering", "text"), least)
-        members = members.join(large, "gathering", "left_anti").select("id", "gathering").unionByName(parted)
+    sets = stage(docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id"), "id")
+                 .mapInArrow(pack_sets, "id long, shingles binary"), "gathered_sets")
+    members = part_gatherings(sets, least)
     # Small gatherings share tiles, or each would be a task's worth of overhead.
     sizes = stage(members.groupBy("gathering").agg(F.count(F.lit(1)).alias("n")), "gathering_sizes")
     packs = (sizes.where(F.col("n") < BLOCK).agg(F.sum("n")).first()[0] or 0) // BLOCK + 1
     packed = members.join(sizes, "gathering").select("id", F.when(
         F.col("n") < BLOCK, -1 - F.pmod(F.xxhash64("gathering"), F.lit(packs))).otherwise(F.col("gathering"))
         .alias("gathering"))
-    sets = stage(texts.join(packed, "id").select("id", "gathering", "text")
-                 .mapInArrow(_sets, "id long, gathering long, shingles binary"), "gathered_sets")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -295,7 +289,7 @@ def link_documents(docs: DataFrame, least: int = 75) -> DataFrame:
         moved = ids != ids[roots]
         return pa.table({"node": ids[moved], "to": ids[roots][moved]})
 
-    tiles = deal_tiles(sets, ["gathering"], BLOCK).groupBy("gathering", "tile_a", "tile_b")
+    tiles = deal_tiles(sets.join(packed, "id"), ["gathering"], BLOCK).groupBy("gathering", "tile_a", "tile_b")
     links = tiles.applyInArrow(compare, "node long, to long")
     copies = usable.join(distinct.select("digest", "id"), "digest").select(F.col("doc_id").alias("node"), F.col("id").alias("to"))
     roots = stage(component_roots(links.unionByName(copies)), "document_roots")

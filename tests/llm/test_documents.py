@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from flowdeck.llm.bpe_codec import decode_ids, default_vocabulary, encode_texts
 from flowdeck.llm.lexicon import Lexicon, compile_lexicon
 from flowdeck.llm.line_dedup import remove_repeated_lines, repeated_lines, without_common_copies
-from flowdeck.llm.minhash_dedup import BLOCK, link_documents, part_gatherings
+from flowdeck.llm.minhash_dedup import BLOCK, link_documents, pack_sets, part_gatherings
 from flowdeck.llm.quality_classifier import PASSAGE, describe, fit_quality, score_quality
 from flowdeck.llm.quality_rules import judge_quality
 from flowdeck.llm.source_mix import mix_sources, range_of, source_targets, with_draws
@@ -65,7 +65,7 @@ def test_pages_of_one_template(spark):
     pages = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     assert {row.doc_id: row.component_id for row in link_documents(pages).collect()} == root
     # Only pages with a near copy are left to compare, however many share the template.
-    left = part_gatherings(pages.select(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("gathering"), "text"), 75)
+    left = part_gatherings(pages.select(F.col("doc_id").alias("id"), "text").mapInArrow(pack_sets, "id long, shingles binary"), 75)
     alone = sum(count == 1 for count in Counter(root.values()).values())
     assert len(texts) - alone <= left.count() <= len(texts) - alone + 10
 
