@@ -26,7 +26,7 @@ table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -171,11 +171,10 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["node", "to"]).filter(pa.array(keep))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Small parts of ``batches`` with the shingle sets of their texts."""
     for part in (part for batch in batches for part in slices(batch)):
-        sets = [each.tobytes() for each in shingle_sets(part.column("text").to_pylist())]
-        yield pa.RecordBatch.from_arrays([part.column("id"), part.column("gathering"), pa.array(sets, pa.binary())],
-                                         ["id", "gathering", "shingles"])
+        yield part, shingle_sets(part.column("text").to_pylist())
 
 
 def _counter_of(elements: np.ndarray) -> np.ndarray:
@@ -184,9 +183,9 @@ def _counter_of(elements: np.ndarray) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, dtype=np.int64)
-    for part in _slices(batches):
-        elements = np.frombuffer(b"".join(part.column("shingles").to_pylist()), dtype=np.uint64)
-        counts += np.bincount(_counter_of(elements), minlength=COUNTERS)
+    for _, sets in _sets_of(batches):
+        found, n = np.unique(_counter_of(np.concatenate(sets)), return_counts=True)
+        counts[found] += n
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"counter": used, "n": counts[used]})
 
@@ -207,18 +206,18 @@ def part_gatherings(docs: DataFrame, least: int) -> DataFrame:
     The new gatherings hang together by rare elements. Rarity is counted over
     all of ``docs`` in ``COUNTERS`` counters, whose size doesn't grow with them.
     """
-    sets = stage(docs.mapInArrow(_sets, "id long, gathering long, shingles binary"), "large_gatherings")
-    table = sets.select("shingles").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    texts = stage(docs.select("id", "text"), "large_gatherings")
+    table = texts.select("text").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, dtype=np.int64)
     counts[table.column("counter").to_numpy()] = table.column("n").to_numpy()
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches):
-            found = [rarest(np.frombuffer(each, dtype=np.uint64), counts, least) for each in part.column("shingles").to_pylist()]
+        for part, sets in _sets_of(batches):
+            found = [rarest(own, counts, least) for own in sets]
             yield pa.RecordBatch.from_pydict({"element": np.concatenate(found).view(np.int64),
                                               "id": np.repeat(part.column("id").to_numpy(), [len(each) for each in found])})
 
-    leading = stage(sets.select("id", "shingles").mapInArrow(lead, "element long, id long"), "rare_elements")
+    leading = stage(texts.mapInArrow(lead, "element long, id long"), "rare_elements")
     shared = stage(leading.groupBy("element").agg(F.min("id").alias("to"), F.max("id").alias("_last"))
                    .where("to < _last").select("element", "to"), "shared_rare_elements")
     return _gatherings(leading.join(shared, "element").select(F.col("id").alias("node"), "to"))
@@ -281,12 +280,12 @@ def link_documents(docs: DataFrame, least: int = 75) -> DataFrame:
     packed = members.join(sizes, "gathering").select("id", F.when(
         F.col("n") < BLOCK, -1 - F.pmod(F.xxhash64("gathering"), F.lit(packs))).otherwise(F.col("gathering"))
         .alias("gathering"))
-    sets = stage(texts.join(packed, "id").select("id", "gathering", "text")
-                 .mapInArrow(_sets, "id long, gathering long, shingles binary"), "gathered_sets")
+    # Texts travel, not sets: they compress to a fraction of their hashes.
+    gathered = stage(texts.join(packed, "id").select("id", "gathering", "text"), "gathered_texts")
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        own = [np.frombuffer(each, dtype=np.uint64) for each in table.column("shingles").to_pylist()]
+        table = table.select(["id", "text"]).sort_by("id")
+        own = [each for _, sets in _sets_of(table.to_batches()) for each in sets]
         size = np.array([len(each) for each in own])
         shared = overlaps(own)
         linked = (100 * shared >= least * (size[:, None] + size - shared)) & (shared > 0)
@@ -295,7 +294,7 @@ def link_documents(docs: DataFrame, least: int = 75) -> DataFrame:
         moved = ids != ids[roots]
         return pa.table({"node": ids[moved], "to": ids[roots][moved]})
 
-    tiles = deal_tiles(sets, ["gathering"], BLOCK).groupBy("gathering", "tile_a", "tile_b")
+    tiles = deal_tiles(gathered, ["gathering"], BLOCK).groupBy("gathering", "tile_a", "tile_b")
     links = tiles.applyInArrow(compare, "node long, to long")
     copies = usable.join(distinct.select("digest", "id"), "digest").select(F.col("doc_id").alias("node"), F.col("id").alias("to"))
     roots = stage(component_roots(links.unionByName(copies)), "document_roots")
