@@ -15,7 +15,7 @@ that may be alike. Pages of one template gather too, though their own texts
 differ. A large gathering is therefore parted again: two linked sets must share
 one of their rarest elements, and a document that shares none of them leaves.
 Within each gathering, all full sets are then compared, in tiles of bounded
-size, and only links confirmed there count.
+size that many small gatherings share, and only links confirmed there count.
 
 Defined results: a text without words has an empty set and links with nothing;
 one with fewer than five words has its whole sequence as only element. A null
@@ -240,14 +240,27 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     keep = np.flatnonzero(shared[column])
     keep = keep[np.argsort(places[keep], kind="stable")]
     total = np.zeros((len(sets), len(sets)))
+    width = min(int(shared.sum()), 2048)
+    # One table serves all rounds: fresh memory costs more than the products.
+    table = np.zeros((len(sets), width), dtype=np.float32)
+    product = np.empty((len(sets), len(sets)), dtype=np.float32)
     for start in range(0, int(shared.sum()), 2048):
-        low, high = np.searchsorted(places[keep], [start, start + 2048])
-        table = np.zeros((len(sets), 2048), dtype=np.float32)
-        table[owner[keep[low:high]], places[keep[low:high]] - start] = 1
-        total += table @ table.T
+        low, high = np.searchsorted(places[keep], [start, start + width])
+        cells = owner[keep[low:high]], places[keep[low:high]] - start
+        table[cells] = 1
+        total += np.matmul(table, table.T, out=product)
+        table[cells] = 0
     return total
 
 
+def linked_roots(sets: list[np.ndarray], least: int) -> np.ndarray:
+    """For each set the first one that links lead to, itself included."""
+    size, shared = np.array([len(each) for each in sets]), overlaps(sets)
+    linked = (100 * shared >= least * (size[:, None] + size - shared)) & (shared > 0)
+    np.fill_diagonal(linked, False)
+    return roots_of(linked)
+
+
 def link_documents(docs: DataFrame, least: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``doc_id, text``.
 
@@ -277,24 +290,23 @@ def link_documents(docs: DataFrame, least: int = 75) -> DataFrame:
     # Small gatherings share tiles, or each would be a task's worth of overhead.
     sizes = stage(members.groupBy("gathering").agg(F.count(F.lit(1)).alias("n")), "gathering_sizes")
     packs = (sizes.where(F.col("n") < BLOCK).agg(F.sum("n")).first()[0] or 0) // BLOCK + 1
-    packed = members.join(sizes, "gathering").select("id", F.when(
+    packed = members.join(sizes, "gathering").select("id", "gathering", F.when(
         F.col("n") < BLOCK, -1 - F.pmod(F.xxhash64("gathering"), F.lit(packs))).otherwise(F.col("gathering"))
-        .alias("gathering"))
+        .alias("pack"))
     # Texts travel, not sets: they compress to a fraction of their hashes.
-    gathered = stage(texts.join(packed, "id").select("id", "gathering", "text"), "gathered_texts")
+    gathered = stage(texts.join(packed, "id").select("id", "gathering", "pack", "text"), "gathered_texts")
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.select(["id", "text"]).sort_by("id")
+        table = table.select(["gathering", "id", "text"]).sort_by([("gathering", "ascending"), ("id", "ascending")])
         own = [each for _, sets in _sets_of(table.to_batches()) for each in sets]
-        size = np.array([len(each) for each in own])
-        shared = overlaps(own)
-        linked = (100 * shared >= least * (size[:, None] + size - shared)) & (shared > 0)
-        np.fill_diagonal(linked, False)
-        ids, roots = table.column("id").to_numpy(), roots_of(linked)
-        moved = ids != ids[roots]
-        return pa.table({"node": ids[moved], "to": ids[roots][moved]})
-
-    tiles = deal_tiles(gathered, ["gathering"], BLOCK).groupBy("gathering", "tile_a", "tile_b")
+        ids, gathering = table.column("id").to_numpy(), table.column("gathering").to_numpy()
+        cuts = np.flatnonzero(np.r_[True, gathering[1:] != gathering[:-1]]).tolist()
+        first = np.concatenate([start + linked_roots(own[start:end], least)
+                                for start, end in zip(cuts, [*cuts[1:], len(ids)], strict=True)])
+        moved = ids != ids[first]
+        return pa.table({"node": ids[moved], "to": ids[first][moved]})
+
+    tiles = deal_tiles(gathered, ["pack"], BLOCK).groupBy("pack", "tile_a", "tile_b")
     links = tiles.applyInArrow(compare, "node long, to long")
     copies = usable.join(distinct.select("digest", "id"), "digest").select(F.col("doc_id").alias("node"), F.col("id").alias("to"))
     roots = stage(component_roots(links.unionByName(copies)), "document_roots")
