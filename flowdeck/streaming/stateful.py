@@ -10,8 +10,13 @@ latest row per key. For large state, run with the RocksDB state store
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowdeck.functions import columns as C
 from flowdeck.plans import game_reports as G
@@ -26,6 +31,8 @@ from flowdeck.streaming.tables import BatchTable, UpdateLog
 
 # Batches between snapshots of a result's update log.
 COMPACT_EVERY = 100
+# Offsets of a partition whose messages share one entry of state.
+OFFSET_BLOCK = 65536
 
 
 def _to_log(log: UpdateLog, compact_every: int = COMPACT_EVERY):
@@ -64,18 +71,41 @@ def stream_running_word_count_job(spark: SparkSession, folder: str) -> DataFrame
 # ---- web access --------------------------------------------------------------------------
 
 
+def _unseen(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first row of each offset of one block that no earlier batch had.
+
+    The state lists the offsets seen as ranges, such as ``0-499,510-600``.
+    """
+    seen = np.zeros(OFFSET_BLOCK, dtype=bool)
+    for each in state.get[0].split(",") if state.exists else []:
+        first, last = map(int, each.split("-"))
+        seen[first:last + 1] = True
+    for part in parts:
+        # Rows without an offset have a block of their own and count as one message.
+        places = part["offset"].fillna(0).astype("int64").to_numpy() % OFFSET_BLOCK
+        fresh = ~seen[places] & ~pd.Series(places).duplicated().to_numpy()
+        seen[places] = True
+        yield part[fresh].drop(columns="_block")
+    edges = np.flatnonzero(np.diff(np.r_[False, seen, False])).reshape(-1, 2)
+    state.update((",".join(f"{first}-{end - 1}" for first, end in edges.tolist()),))
+
+
 def unique_messages(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop messages landed twice, across all batches.
 
-    Without ``horizon`` the state keeps every message's coordinates (exact
-    for any delay; use the RocksDB state store). With ``horizon`` (such as
+    Without ``horizon`` copies are recognised after any delay. The state keeps
+    ranges of offsets, one short text per ``OFFSET_BLOCK`` offsets of a
+    partition, so it stays small while offsets have few gaps, and a busy
+    partition is spread over tasks by its blocks. With ``horizon`` (such as
     "2 days") copies are only recognised within that span of broker time,
     and the state is bounded by it; a message older than the newest broker
     time minus ``horizon`` is dropped as late, so the horizon must exceed
     the longest out-of-order delivery delay.
     """
     if horizon is None:
-        return messages.dropDuplicates(MESSAGE_KEY)
+        blocks = messages.withColumn("_block", F.expr(f"offset DIV {OFFSET_BLOCK}"))
+        return blocks.groupBy("topic", "partition", "_block").applyInPandasWithState(
+            _unseen, messages.schema, "seen string", "append", GroupStateTimeout.NoTimeout)
     return messages.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 

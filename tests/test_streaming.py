@@ -417,7 +417,8 @@ def test_update_log_compaction(spark, tmp_path):
     assert sorted(map(tuple, log.current(spark).collect())) == [("a", 3), ("b", 5), ("c", 1)]
 
 
-def test_bounded_deduplication_drops_copies(spark, sf001, tmp_path):
+@pytest.mark.parametrize("horizon", [None, "3650 days"])
+def test_deduplication_drops_copies(spark, sf001, tmp_path, horizon):
     folder = str(tmp_path / "land")
     # the last file repeats messages of the earlier ones, with their original broker times
     write_landing(folder, split_table(os.path.join(sf001, "access_messages.parquet"), ACCESS_PARTS))
@@ -427,7 +428,7 @@ def test_bounded_deduplication_drops_copies(spark, sf001, tmp_path):
         table.write(batch.select("topic", "partition", "offset"), batch_id)
 
     from flowdeck.streaming.runner import per_batch
-    query = per_batch(ST.unique_messages(message_stream(spark, folder), horizon="3650 days"), handle,
+    query = per_batch(ST.unique_messages(message_stream(spark, folder), horizon), handle,
                       str(tmp_path / "ck"), available_now=True)
     query.awaitTermination()
     got = sorted(tuple(r) for r in table.read(spark).select("topic", "partition", "offset").collect())
@@ -435,6 +436,27 @@ def test_bounded_deduplication_drops_copies(spark, sf001, tmp_path):
     assert got == want
 
 
+def test_seen_offsets_are_kept_as_ranges():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    import pandas as pd
+    state, base = State(), 3 * ST.OFFSET_BLOCK
+
+    def batch(*parts):
+        rows = [pd.DataFrame({"offset": [base + each for each in part], "_block": 3}) for part in parts]
+        return [(each - base).tolist() for part in ST._unseen((), iter(rows), state) for each in [part["offset"]]]
+
+    assert batch([0, 1, 1], [2, 0, 9]) == [[0, 1], [2, 9]]
+    assert state.get == ("0-2,9-9",)
+    assert batch([9, 3, 2], [65535]) == [[3], [65535]]
+    assert batch([*range(65536)])[0] == [*range(4, 9), *range(10, 65535)]
+    assert state.get == ("0-65535",)
+
+
 def test_kafka_starting_offsets_from_seeds():
     import json
     from flowdeck.sources.streams import starting_offsets_json
